@@ -60,7 +60,7 @@ def analyze_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per read file: reason (null when valid), batch metadata and its commit lines.
 
     Columns: ``path``, ``jobName``, the ``keep`` columns, ``reason``,
-    ``batchWatermarkMs``, ``batchTimestampMs`` and ``commitLines`` (the commit
+    ``metadataLines`` (their count), ``batchWatermarkMs``, ``batchTimestampMs`` and ``commitLines`` (the commit
     lines in file order).  Validity uses flat array tests only; commit rows are
     produced later by :func:`commits_from_analysis` with generators.
     """
@@ -93,6 +93,7 @@ def analyze_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
         job_name(F.col("path")).alias("jobName"),
         *keep,
         reason.alias("reason"),
+        n_meta.alias("metadataLines"),
         meta["batchWatermarkMs"].alias("batchWatermarkMs"),
         meta["batchTimestampMs"].alias("batchTimestampMs"),
         "commitLines",
