@@ -189,14 +189,28 @@ def offset_report(log_files: DataFrame, tz: str = "UTC") -> DataFrame:
 
 # DuckDB statement of the parse: the log tree, its read files, lines, per-file
 # validity and commit rows.  Queries append their own SELECT to these CTEs.
-PARSE_CTES_SQL = r"""
-WITH tree AS (
+# The parse is written over ``read_tree``, a relation of read files (path,
+# modification_time, length, content); ``<<FILES>>`` chooses it.
+TREE_FILES_SQL = r"""
+tree AS (
   SELECT path, modification_time, length, content FROM log_files
   QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1
 ),
 read_tree AS (
   SELECT * FROM tree WHERE regexp_full_match(path, '[^/]+/[^/]*\.txt')
-),
+)"""
+
+# Every distinct version of a read file; its key is the path followed by
+# chr(1) and the modification time in microseconds.
+VERSION_FILES_SQL = r"""
+read_tree AS (
+  SELECT DISTINCT path || chr(1) || CAST(epoch_us(modification_time) AS VARCHAR) AS path,
+         modification_time, length, content
+  FROM log_files WHERE regexp_full_match(path, '[^/]+/[^/]*\.txt')
+)"""
+
+PARSE_TEMPLATE_SQL = r"""
+WITH <<FILES>>,
 split AS (
   SELECT path, CASE WHEN content = '' THEN []::VARCHAR[]
     ELSE string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') END AS ls
@@ -256,7 +270,7 @@ line_ok AS (
   FROM commit_parsed c
 ),
 file_stats AS (
-  SELECT r.path,
+  SELECT r.path, r.modification_time, r.length,
     (SELECT count(*) FROM meta_parsed m WHERE m.sourcePath = r.path) AS n_meta,
     (SELECT count(*) FROM line_ok c WHERE c.sourcePath = r.path) AS n_commit,
     (SELECT bool_and(ok) FROM line_ok c WHERE c.sourcePath = r.path) AS commits_ok,
@@ -265,7 +279,8 @@ file_stats AS (
   FROM read_tree r
 ),
 file_reasons AS (
-  SELECT path, split_part(path, '/', 1) AS jobName, batchWatermarkMs, batchTimestampMs, n_commit,
+  SELECT path, modification_time, length, split_part(path, '/', 1) AS jobName, batchWatermarkMs,
+    batchTimestampMs, n_meta, n_commit,
     CASE WHEN n_meta = 0 AND n_commit = 0 THEN NULL
          WHEN n_meta <> 1 THEN 'metadata_count'
          WHEN batchWatermarkMs IS NULL OR batchTimestampMs IS NULL
@@ -275,13 +290,13 @@ file_reasons AS (
   FROM file_stats
 ),
 commits AS (
-  SELECT f.path AS sourcePath, f.jobName, t.topicName, t.topicPartition, t.currentOffset,
-         f.batchWatermarkMs, f.batchTimestampMs
+  SELECT f.path AS sourcePath, f.modification_time, f.jobName, t.topicName, t.topicPartition,
+         t.currentOffset, f.batchWatermarkMs, f.batchTimestampMs
   FROM file_reasons f JOIN typed_entries t ON t.sourcePath = f.path
   WHERE f.reason IS NULL
 ),
 report AS (
-  SELECT sourcePath, jobName, batchTimestampMs,
+  SELECT sourcePath, modification_time, jobName, batchTimestampMs,
     CASE WHEN batchTimestampMs % 1000 = 0 THEN strftime(make_timestamp(batchTimestampMs * 1000), '%Y-%m-%d %H:%M:%S')
          ELSE strftime(make_timestamp(batchTimestampMs * 1000), '%Y-%m-%d %H:%M:%S.%f') END AS datetimeUtc,
     topicName, CAST(topicPartition AS VARCHAR) AS topicPartition, CAST(currentOffset AS VARCHAR) AS currentOffset
@@ -289,6 +304,9 @@ report AS (
 )
 """
 
+PARSE_CTES_SQL = PARSE_TEMPLATE_SQL.replace("<<FILES>>", TREE_FILES_SQL)
+VERSION_PARSE_CTES_SQL = PARSE_TEMPLATE_SQL.replace("<<FILES>>", VERSION_FILES_SQL)
+
 COMMIT_TABLE_SQL = PARSE_CTES_SQL + """
 SELECT jobName, topicName, topicPartition, currentOffset, batchWatermarkMs, batchTimestampMs FROM commits
 """
