@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offsetlens.operators.parse import analyze_files, commit_table, commits_from_analysis
+from offsetlens.operators.parse import analyze_files, commit_table, commits_from_analysis, filter_once
 from offsetlens.operators.tree import read_files, tree_as_of
 
 
@@ -60,35 +60,39 @@ def rewritten_log_files(log_files: DataFrame) -> DataFrame:
 
 
 def offset_regressions(log_files: DataFrame) -> DataFrame:
-    """Entries whose offset fell between consecutive valid versions of a path."""
+    """Entries whose offset fell between consecutive valid versions of a path.
+
+    Valid versions are numbered per path in write order; an entry regressed
+    when the version numbered one lower holds the same topic partition at a
+    higher offset.  Every step after the version dedupe reuses its
+    partitioning by path, so the query shuffles once.
+    """
     analysis = analyze_files(read_files(versions_by_path(log_files)), keep=["modification_time"])
-    valid = analysis.where(F.col("reason").isNull())
-    previous = Window.partitionBy("path").orderBy("modification_time")
-    order = valid.select(
-        "path", "modification_time", F.lag("modification_time").over(previous).alias("_earlier")
-    ).where(F.col("_earlier").isNotNull())
+    valid = filter_once(analysis, F.col("reason").isNull())
+    in_order = Window.partitionBy("path").orderBy("modification_time")
+    numbered = valid.withColumn("_seq", F.row_number().over(in_order))
     best = (
-        commits_from_analysis(valid, "drop", keep=["path", "modification_time"])
-        .groupBy("path", "modification_time", "topicName", "topicPartition")
+        commits_from_analysis(numbered, "drop", keep=["path", "modification_time", "_seq"])
+        .groupBy("path", "_seq", "modification_time", "topicName", "topicPartition")
         .agg(F.max("currentOffset").alias("_offset"))
     )
-    later = best.alias("l").join(order.alias("o"), ["path", "modification_time"])
-    earlier = best.alias("e")
-    joined = later.join(
-        earlier,
-        (F.col("l.path") == F.col("e.path"))
-        & (F.col("o._earlier") == F.col("e.modification_time"))
-        & (F.col("l.topicName") == F.col("e.topicName"))
-        & (F.col("l.topicPartition") == F.col("e.topicPartition")),
+    per_entry = Window.partitionBy("path", "topicName", "topicPartition").orderBy("_seq")
+    paired = best.select(
+        "path", "topicName", "topicPartition", "_seq", "_offset", "modification_time",
+        F.lag("_seq").over(per_entry).alias("_prev_seq"),
+        F.lag("_offset").over(per_entry).alias("_prev_offset"),
+        F.lag("modification_time").over(per_entry).alias("_prev_modified"),
     )
-    return joined.where(F.col("l._offset") < F.col("e._offset")).select(
-        F.col("l.path").alias("path"),
-        F.col("l.topicName").alias("topicName"),
-        F.col("l.topicPartition").alias("topicPartition"),
-        F.col("e.modification_time").alias("earlierModified"),
-        F.col("l.modification_time").alias("laterModified"),
-        F.col("e._offset").alias("earlierOffset"),
-        F.col("l._offset").alias("laterOffset"),
+    return paired.where(
+        (F.col("_prev_seq") == F.col("_seq") - 1) & (F.col("_offset") < F.col("_prev_offset"))
+    ).select(
+        "path",
+        "topicName",
+        "topicPartition",
+        F.col("_prev_modified").alias("earlierModified"),
+        F.col("modification_time").alias("laterModified"),
+        F.col("_prev_offset").alias("earlierOffset"),
+        F.col("_offset").alias("laterOffset"),
     )
 
 
@@ -124,10 +128,12 @@ def modification_ms(column: str = "modification_time"):
 
 def file_delays(log_files: DataFrame) -> DataFrame:
     """Per distinct version of a read file with one parsed metadata line: delay in ms."""
-    analysis = analyze_files(read_files(log_files.distinct()), keep=["modification_time"])
-    return analysis.where(
-        (F.col("metadataLines") == 1) & F.col("batchTimestampMs").isNotNull()
-    ).select(
+    analysis = analyze_files(read_files(versions_by_path(log_files)), keep=["modification_time"])
+    one_meta = filter_once(
+        analysis.select("path", "modification_time", "metadataLines", "batchTimestampMs"),
+        (F.col("metadataLines") == 1) & F.col("batchTimestampMs").isNotNull(),
+    )
+    return one_meta.select(
         "path",
         "modification_time",
         "batchTimestampMs",

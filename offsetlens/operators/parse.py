@@ -100,9 +100,21 @@ def analyze_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def filter_once(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows of ``df`` where ``condition`` holds, computing ``df`` only once.
+
+    A plain filter on a computed column is pushed below the projection that
+    computes it, so the parse would run once in the filter and again in the
+    projection.  A generator is a barrier to that pushdown: each row yields
+    itself when the condition holds and nothing otherwise.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", keep.alias("_keep")).drop("_keep")
+
+
 def invalid_files(analysis: DataFrame) -> DataFrame:
     """The quarantine list: one row per invalid file, path and reason."""
-    return analysis.where(F.col("reason").isNotNull()).select("path", "reason")
+    return filter_once(analysis.select("path", "reason"), F.col("reason").isNotNull())
 
 
 def _valid_commit_lines(on_error: str) -> Column:
