@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offsetlens.operators import analytics, generate, history, lines, ordinal, parse, summaries, tree
+from offsetlens.operators import analytics, generate, history, lines, ordinal, parse, repair, summaries, tree
 from offsetlens.plans import generation as gen_plan
 from offsetlens.plans import tables as table_plan
 from offsetlens.sources import csv as csv_io
@@ -324,6 +324,16 @@ def compact_logs_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_plan.read_compacted(spark, table)
 
 
+def repair_broken_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild broken files from their siblings and write the repaired tree; return the repair list."""
+    from offsetlens.sources.log_tree import write_log_tree
+
+    t = _tree(spark, data_dir).cache()
+    repairs = repair.repair_broken_logs(t).cache()
+    write_log_tree(repair.repaired_tree(t, repairs), run_folder(spark, "repaired-tree"))
+    return repairs
+
+
 # --- generation --------------------------------------------------------------------
 
 
