@@ -20,7 +20,7 @@ _ENTRY = rf"{_Q}({_QS}){_Q}\s*:\s*{_Q}({_QS}){_Q}"
 _ENTRY_NC = rf"{_Q}{_QS}{_Q}\s*:\s*{_Q}{_QS}{_Q}"
 
 # group 1: topic in straight quotes, group 2: topic in typographic quotes, group 3: map body.
-COMMIT_PATTERN = "^(?:\"([^\"]*)\"|“([^”]*)”)" + r"\s*:\s*\{(.*)\}\s*\z"
+COMMIT_PATTERN = "(?s)^(?:\"([^\"]*)\"|“([^”]*)”)" + r"\s*:\s*\{(.*)\}\s*\z"
 MAP_BODY_PATTERN = rf"^\s*{_ENTRY_NC}(?:\s*,\s*{_ENTRY_NC})*\s*\z"
 ENTRY_PATTERN = _ENTRY
 DIGITS_PATTERN = r"^[0-9]+\z"
@@ -79,8 +79,8 @@ def commit_is_valid(topic: Column, entries: Column) -> Column:
     )
 
 
-# A valid commit line in one expression: quoted topic, colon, and a non-empty map
-# of quoted decimal partitions to quoted decimal offsets.
+# A whole valid commit line: quoted topic, colon, and a non-empty map of quoted
+# decimal partitions to quoted decimal offsets.
 _ENTRY_DIGITS = rf"{_Q}[0-9]+{_Q}\s*:\s*{_Q}[0-9]+{_Q}"
 VALID_COMMIT_PATTERN = (
     "^(?:\"[^\"]*\"|“[^”]*”)"
@@ -131,6 +131,26 @@ def decimal_bigint(text: Column) -> Column:
     return _decimal(text, "bigint")
 
 
+def valid_line_topic(line: Column) -> Column:
+    """Topic of a line known to be a valid commit line (no regular expression needed)."""
+    rest = F.substr(line, F.lit(2))
+    return F.when(line.startswith('"'), F.substring_index(rest, '"', 1)).otherwise(
+        F.substring_index(rest, "”", 1)
+    )
+
+
+def valid_line_entries(line: Column, topic: Column) -> Column:
+    """``partition:offset`` texts of a line known to be a valid commit line.
+
+    After the quoted topic the map is the text between the first '{' and the
+    first '}'; with quotes and blanks removed its entries are digits joined by
+    ':' and separated by ','.
+    """
+    rest = F.substr(line, F.length(topic) + 3)
+    body = F.substring_index(F.substring_index(rest, "}", 1), "{", -1)
+    return F.split(F.regexp_replace(body, "[\\s\"“”]", ""), ",", -1)
+
+
 def split_tokens(line: Column) -> Column:
     """The line split at every single space U+0020, empty tokens kept."""
     return F.split(line, " ", -1)

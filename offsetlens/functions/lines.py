@@ -11,19 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LINE_BREAK = r"\r\n|\r|\n"
-FINAL_LINE_BREAK = r"(\r\n|\r|\n)\z"
 
 # The left typographic double quote, accepted wherever a straight one opens a commit line.
 LEFT_QUOTE = "“"
 
 
+def normalize_breaks(content: Column) -> Column:
+    """``content`` with every CRLF and lone CR turned into LF (untouched when it has no CR)."""
+    return F.when(F.instr(content, "\r") > 0, F.regexp_replace(content, r"\r\n?", "\n")).otherwise(content)
+
+
 def split_lines(content: Column) -> Column:
     """``array<string>`` of the lines of ``content``, without terminators."""
-    body = F.regexp_replace(content, FINAL_LINE_BREAK, "")
-    return F.when(content == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, LINE_BREAK, -1)
-    )
+    text = normalize_breaks(content)
+    body = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
 
 
 def is_metadata(line: Column) -> Column:

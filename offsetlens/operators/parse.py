@@ -23,13 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offsetlens.functions.commits import (
-    commit_body,
     commit_line_is_valid,
-    commit_topic,
     decimal_bigint,
     decimal_int,
-    raw_offsets,
-    raw_partitions,
+    valid_line_entries,
+    valid_line_topic,
 )
 from offsetlens.functions.lines import is_commit, is_metadata, split_lines
 from offsetlens.functions.metadata import metadata_is_valid, parse_metadata
@@ -78,6 +76,7 @@ def analyze_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.size("_metas").alias("_n_meta"),
         parse_metadata(F.try_element_at("_metas", F.lit(1))).alias("_meta"),
         "commitLines",
+        F.forall("commitLines", commit_line_is_valid).alias("_commits_ok"),
     )
     n_meta, n_commit = F.col("_n_meta"), F.size("commitLines")
     meta = F.col("_meta")
@@ -86,7 +85,7 @@ def analyze_files(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
         .when(n_meta != 1, F.lit("metadata_count"))
         .when(~metadata_is_valid(meta), F.lit("metadata_parse"))
         .when(n_commit == 0, F.lit("no_commit"))
-        .when(~F.forall("commitLines", commit_line_is_valid), F.lit("commit_parse"))
+        .when(~F.col("_commits_ok"), F.lit("commit_parse"))
     )
     return parsed.select(
         "path",
@@ -136,33 +135,27 @@ def commits_from_analysis(
     """Commit rows of the valid files, one per entry (``keep`` columns first, e.g. ``path``).
 
     The validity test gates the generator's input instead of a separate
-    filter, so the optimizer never evaluates the file checks twice.
+    filter, so the optimizer never evaluates the file checks twice.  Lines
+    reaching the generators are valid, so topics and entries are cut out with
+    plain string functions.
     """
     keep = keep or []
     meta_cols = ["jobName", "batchWatermarkMs", "batchTimestampMs"]
     lines = analysis.select(
         *keep, *meta_cols, F.explode(_valid_commit_lines(on_error)).alias("_line")
-    )
-    bodies = lines.select(
-        *keep,
-        *meta_cols,
-        commit_topic(F.col("_line")).alias("topicName"),
-        commit_body(F.col("_line")).alias("_body"),
-    )
-    entries = bodies.select(
+    ).select(*keep, *meta_cols, "_line", valid_line_topic(F.col("_line")).alias("topicName"))
+    entries = lines.select(
         *keep,
         *meta_cols,
         "topicName",
-        F.explode(
-            F.arrays_zip(raw_partitions(F.col("_body")), raw_offsets(F.col("_body")))
-        ).alias("_entry"),
+        F.explode(valid_line_entries(F.col("_line"), F.col("topicName"))).alias("_entry"),
     )
     return entries.select(
         *keep,
         "jobName",
         "topicName",
-        decimal_int(F.col("_entry").getField("0")).alias("topicPartition"),
-        decimal_bigint(F.col("_entry").getField("1")).alias("currentOffset"),
+        decimal_int(F.substring_index("_entry", ":", 1)).alias("topicPartition"),
+        decimal_bigint(F.substring_index("_entry", ":", -1)).alias("currentOffset"),
         "batchWatermarkMs",
         "batchTimestampMs",
     )
