@@ -270,10 +270,9 @@ def commit_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all versions into a fresh offsets table (twice: the second merge changes nothing)."""
+    """Merge the commits of all file versions into a fresh table of latest offsets."""
     table = run_folder(spark, "partition-offsets")
     entries = history.partition_offset_entries(tables.log_files(spark, data_dir))
-    table_plan.merge_partition_offsets(entries, table)
     return table_plan.merge_partition_offsets(entries, table)
 
 
@@ -305,9 +304,7 @@ def job_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "report-csv")
-    report = offset_report(spark, data_dir)
-    csv_io.write_csv(report, out)
-    csv_io.write_csv(report, out)
+    csv_io.write_csv(offset_report(spark, data_dir), out)
     return csv_io.read_csv_strings(spark, out, REPORT_COLUMNS)
 
 
@@ -320,7 +317,7 @@ def report_partitioned_by_topic_day(spark: SparkSession, data_dir: str) -> DataF
 
 def compact_logs_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = run_folder(spark, "compacted-commits")
-    table_plan.compact_commits(_commits(spark, data_dir, with_source=True), table)
+    table_plan.compact_log_tree(_tree(spark, data_dir), table)
     return table_plan.read_compacted(spark, table)
 
 

@@ -153,3 +153,34 @@ def test_streams_do_not_depend_on_batching_or_restarts(spark, sf0001, tmp_path):
     assert normalized(log_stream.read_hourly_commit_counts(spark, f"{hourly_one}/out").collect()) == normalized(
         log_stream.read_hourly_commit_counts(spark, f"{hourly_many}/out").collect()
     )
+
+
+def test_offset_merge_is_idempotent_and_order_free(spark, sf0001, tmp_path):
+    from offsetlens.operators import history
+
+    files = tables.log_files(spark, sf0001)
+    entries = history.partition_offset_entries(files)
+    whole = str(tmp_path / "whole")
+    once = normalized(table_plan.merge_partition_offsets(entries, whole).collect())
+    assert normalized(table_plan.merge_partition_offsets(entries, whole).collect()) == once
+    halves = str(tmp_path / "halves")
+    late = history.partition_offset_entries(files.where(F.col("modification_time") >= "2025-04-01"))
+    early = history.partition_offset_entries(files.where(F.col("modification_time") < "2025-04-01"))
+    table_plan.merge_partition_offsets(late, halves)
+    assert normalized(table_plan.merge_partition_offsets(early, halves).collect()) == once
+
+
+def test_compacted_table_and_its_quarantine(spark, sf0001, tmp_path):
+    table = str(tmp_path / "compacted")
+    current = tree.latest_log_tree(tables.log_files(spark, sf0001))
+    table_plan.compact_log_tree(current, table)
+    first = table_plan.current_snapshot(spark, table)
+    table_plan.compact_log_tree(current, table)
+    assert table_plan.current_snapshot(spark, table) != first
+    rows = table_plan.read_compacted(spark, table)
+    assert rows.count() == parse.commit_table(current).count()
+    day = rows.select("batchDate").first().batchDate
+    folder = spark.read.parquet(f"{table_plan.current_snapshot(spark, table)}/batchDate={day}")
+    assert folder.count() == rows.where(F.col("batchDate") == day).count()
+    quarantine = table_plan.read_compacted_quarantine(spark, table)
+    assert normalized(quarantine.collect()) == normalized(parse.invalid_files(parse.analyze_files(current)).collect())
