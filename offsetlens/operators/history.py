@@ -17,12 +17,12 @@ from offsetlens.operators.tree import read_files, tree_as_of
 
 def versions_by_path(log_files: DataFrame) -> DataFrame:
     """Distinct versions of every path, hash-partitioned by path for later windows."""
-    one_copy = Window.partitionBy("path", "modification_time").orderBy("modification_time")
+    copies = Window.partitionBy("path", "modification_time").orderBy("modification_time")
     return (
         log_files.repartition("path")
-        .withColumn("_copy", F.row_number().over(one_copy))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
+        .withColumn("_next", F.lead(F.lit(1)).over(copies))
+        .where(F.col("_next").isNull())
+        .drop("_next")
     )
 
 

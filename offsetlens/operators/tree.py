@@ -6,9 +6,11 @@ order: one row per path, its latest version.  A *version* is a distinct
 (path, modification_time).  *Read files* are the tree's ``dir/name.txt``
 entries one level below the root, the only files the log reader parses.
 
-Both reductions are one shuffle keyed by path.  The latest-version pick is a
-``row_number() = 1`` window, which Spark plans with a map-side group limit and
-which keeps column pruning intact for queries that never touch ``content``.
+Both reductions are one shuffle keyed by path.  The latest version is the row
+with no successor in write order (``lead`` is null), a window that keeps
+column pruning intact for queries that never touch ``content``.  Unlike a
+``row_number() = 1`` filter it is not rewritten into a map-side group limit,
+which would sort every input row to drop the few percent that are copies.
 """
 
 from __future__ import annotations
@@ -31,11 +33,11 @@ QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) =
 
 def latest_log_tree(log_files: DataFrame) -> DataFrame:
     """One row per distinct path: the version with the greatest modification_time."""
-    latest_first = Window.partitionBy("path").orderBy(F.col("modification_time").desc())
+    in_order = Window.partitionBy("path").orderBy("modification_time")
     return (
-        log_files.withColumn("_version_rank", F.row_number().over(latest_first))
-        .where(F.col("_version_rank") == 1)
-        .drop("_version_rank")
+        log_files.withColumn("_next", F.lead(F.lit(1)).over(in_order))
+        .where(F.col("_next").isNull())
+        .drop("_next")
     )
 
 
