@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from compare import normalized
@@ -184,3 +185,20 @@ def test_compacted_table_and_its_quarantine(spark, sf0001, tmp_path):
     assert folder.count() == rows.where(F.col("batchDate") == day).count()
     quarantine = table_plan.read_compacted_quarantine(spark, table)
     assert normalized(quarantine.collect()) == normalized(parse.invalid_files(parse.analyze_files(current)).collect())
+
+
+def test_rewriting_a_date_replaces_only_its_folders(spark, tmp_path):
+    cols = "datetimeUtc STRING, topicName STRING, topicPartition STRING, currentOffset STRING, batchDate DATE"
+    first = spark.createDataFrame([
+        ("2025-01-01 00:00:00", "a.b", "1", "10", dt.date(2025, 1, 1)),
+        ("2025-01-02 00:00:00", "a.b", "1", "11", dt.date(2025, 1, 2)),
+        ("2025-01-02 00:00:00", "007", "2", "12", dt.date(2025, 1, 2)),
+    ], cols)
+    out = str(tmp_path / "by-day")
+    table_plan.write_report_by_topic_day(first, out)
+    again = spark.createDataFrame(
+        [("2025-01-02 00:00:00", "a.b", "1", "99", dt.date(2025, 1, 2))], cols
+    )
+    table_plan.write_report_by_topic_day(again, out)
+    got = sorted((r.topicName, str(r.batchDate), r.currentOffset) for r in table_plan.read_report_by_topic_day(spark, out).collect())
+    assert got == [("007", "2025-01-02", "12"), ("a.b", "2025-01-01", "10"), ("a.b", "2025-01-02", "99")]
