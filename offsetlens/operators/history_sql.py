@@ -2,8 +2,8 @@
 
 from offsetlens.operators.parse import VERSION_PARSE_CTES_SQL
 
-# In the version CTEs a file key is path || chr(1) || modification time in microseconds.
-_PATH = "split_part(sourcePath, chr(1), 1)"
+# In the version CTEs a file key is path || chr(1) || modification time in
+# microseconds; split_part(key, chr(1), 1) gives the path back.
 
 DUPLICATE_LOG_FILES_SQL = """
 SELECT path, modification_time, count(*) AS copies FROM log_files
