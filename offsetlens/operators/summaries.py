@@ -210,3 +210,23 @@ def parse_error_summary(invalid: DataFrame, tree: DataFrame) -> DataFrame:
         .crossJoin(F.broadcast(total))
         .select("reason", "files", "jobs", (F.col("files") / F.col("_read")).cast("double").alias("share"))
     )
+
+
+def partition_offset_lag(commits: DataFrame) -> DataFrame:
+    """How far each job trails the highest offset any job committed for the same topic partition.
+
+    One row per (job, topic, partition): the job's highest offset and the
+    batch time of its latest commit there, the partition's highest offset over
+    all jobs (``frontierOffset``) and the difference (``lagOffsets``, 0 for the
+    leader).  The frontier is an aggregate joined back on (topic, partition),
+    which adaptive execution splits when one partition key is very common.
+    """
+    per_job = commits.groupBy("jobName", "topicName", "topicPartition").agg(
+        F.max("currentOffset").alias("currentOffset"),
+        F.max("batchTimestampMs").alias("batchTimestampMs"),
+    )
+    frontier = per_job.groupBy("topicName", "topicPartition").agg(F.max("currentOffset").alias("frontierOffset"))
+    return per_job.join(frontier, ["topicName", "topicPartition"]).select(
+        "jobName", "topicName", "topicPartition", "currentOffset", "batchTimestampMs", "frontierOffset",
+        (F.col("frontierOffset") - F.col("currentOffset")).alias("lagOffsets"),
+    )

@@ -150,3 +150,12 @@ SELECT jobName || '/log' || topicName || CAST(topicPartition AS VARCHAR) || '.tx
        || CAST(currentOffset AS VARCHAR) || '"}' || chr(10) AS value
 FROM commits
 """
+
+PARTITION_OFFSET_LAG_SQL = PARSE_CTES_SQL + """
+, per_job AS (SELECT jobName, topicName, topicPartition, max(currentOffset) AS currentOffset,
+                     max(batchTimestampMs) AS batchTimestampMs FROM commits GROUP BY 1, 2, 3)
+SELECT jobName, topicName, topicPartition, currentOffset, batchTimestampMs,
+       max(currentOffset) OVER (PARTITION BY topicName, topicPartition) AS frontierOffset,
+       max(currentOffset) OVER (PARTITION BY topicName, topicPartition) - currentOffset AS lagOffsets
+FROM per_job
+"""

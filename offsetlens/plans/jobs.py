@@ -197,6 +197,10 @@ def empty_job_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.empty_job_dirs(tables.job_dirs(spark, data_dir), _tree(spark, data_dir))
 
 
+def partition_offset_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.partition_offset_lag(_commits(spark, data_dir))
+
+
 def top_topics_by_files(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return summaries.top_topics_by_files(_commits(spark, data_dir), k)
 

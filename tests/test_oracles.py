@@ -42,6 +42,7 @@ CASES = {
     "unknown_topics": (jobs.unknown_topics, summaries_sql.UNKNOWN_TOPICS_SQL),
     "empty_job_dirs": (jobs.empty_job_dirs, summaries_sql.EMPTY_JOB_DIRS_SQL),
     "top_topics_by_files": (jobs.top_topics_by_files, summaries_sql.TOP_TOPICS_BY_FILES_SQL),
+    "partition_offset_lag": (jobs.partition_offset_lag, summaries_sql.PARTITION_OFFSET_LAG_SQL),
     "daily_topic_commits": (jobs.daily_topic_commits, summaries_sql.DAILY_TOPIC_COMMITS_SQL),
     "job_topic_matrix": (jobs.job_topic_matrix, summaries_sql.JOB_TOPIC_MATRIX_SQL),
     "small_file_profile": (jobs.small_file_profile, summaries_sql.SMALL_FILE_PROFILE_SQL),
