@@ -98,3 +98,37 @@ FROM commits
 WHERE epoch_us(modification_time) // 1000 - batchTimestampMs <= 259200000
 GROUP BY 1, 2
 """
+
+# Moments a fraction of the way through the deliveries' write times, computed
+# as the jobs compute them (double arithmetic on microseconds, rounded down).
+_MOMENTS_SQL = """
+, bounds AS (SELECT min(epoch_us(modification_time)) AS lo, max(epoch_us(modification_time)) AS hi FROM log_files),
+moments AS (SELECT make_timestamptz(CAST(floor(lo + (hi - lo) * 0.5) AS BIGINT)) AS t1,
+                   make_timestamptz(CAST(floor(lo + (hi - lo) * 0.9) AS BIGINT)) AS t2 FROM bounds),
+chosen1 AS (SELECT path AS key FROM file_reasons, moments WHERE modification_time <= t1
+            QUALIFY row_number() OVER (PARTITION BY split_part(path, chr(1), 1) ORDER BY modification_time DESC) = 1),
+chosen2 AS (SELECT path AS key FROM file_reasons, moments WHERE modification_time <= t2
+            QUALIFY row_number() OVER (PARTITION BY split_part(path, chr(1), 1) ORDER BY modification_time DESC) = 1)
+"""
+
+COMMITS_AS_OF_MIDPOINT_SQL = VERSION_PARSE_CTES_SQL + _MOMENTS_SQL + """
+SELECT split_part(sourcePath, chr(1), 1) AS sourcePath, jobName, topicName, topicPartition, currentOffset,
+       batchWatermarkMs, batchTimestampMs
+FROM commits JOIN chosen1 ON commits.sourcePath = chosen1.key
+"""
+
+COMMIT_CHANGES_BETWEEN_SQL = VERSION_PARSE_CTES_SQL + _MOMENTS_SQL + """
+, old_keys AS (SELECT split_part(sourcePath, chr(1), 1) AS sp, topicName, topicPartition,
+                      max((currentOffset, batchTimestampMs)) AS b
+               FROM commits JOIN chosen1 ON commits.sourcePath = chosen1.key GROUP BY 1, 2, 3),
+new_keys AS (SELECT split_part(sourcePath, chr(1), 1) AS sp, topicName, topicPartition,
+                    max((currentOffset, batchTimestampMs)) AS b
+             FROM commits JOIN chosen2 ON commits.sourcePath = chosen2.key GROUP BY 1, 2, 3)
+SELECT coalesce(o.sp, n.sp) AS sourcePath, coalesce(o.topicName, n.topicName) AS topicName,
+       coalesce(o.topicPartition, n.topicPartition) AS topicPartition,
+       CASE WHEN o.sp IS NULL THEN 'added' WHEN n.sp IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.b[1] AS oldOffset, n.b[1] AS newOffset, o.b[2] AS oldBatchTimestampMs, n.b[2] AS newBatchTimestampMs
+FROM old_keys o FULL OUTER JOIN new_keys n
+  ON o.sp = n.sp AND o.topicName = n.topicName AND o.topicPartition = n.topicPartition
+WHERE o.sp IS NULL OR n.sp IS NULL OR o.b <> n.b
+"""

@@ -63,6 +63,8 @@ CASES = {
     "streaming_latest_offsets": (jobs.streaming_latest_offsets, history_sql.UPSERT_PARTITION_OFFSETS_SQL),
     "incremental_offset_report": (jobs.incremental_offset_report, history_sql.INCREMENTAL_REPORT_SQL),
     "commit_history_scd2": (jobs.commit_history_scd2, history_sql.COMMIT_HISTORY_SQL),
+    "commits_as_of": (jobs.commits_as_of, history_sql.COMMITS_AS_OF_MIDPOINT_SQL),
+    "commit_changes_between": (jobs.commit_changes_between, history_sql.COMMIT_CHANGES_BETWEEN_SQL),
     "streaming_dedup_log_files": (jobs.streaming_dedup_log_files, history_sql.STREAMING_DEDUP_SQL),
     "streaming_hourly_commit_counts": (
         jobs.streaming_hourly_commit_counts, history_sql.STREAMING_HOURLY_COMMIT_COUNTS_SQL,
