@@ -41,8 +41,8 @@ def stale_jobs(
     """
     last = commits.groupBy("jobName").agg(F.max("batchTimestampMs").alias("lastBatchTimestampMs"))
     if as_of_ms is None:
-        reference = commits.agg(F.max("batchTimestampMs").alias("_as_of"))
-        last = last.crossJoin(F.broadcast(reference))
+        newest = commits.agg(F.max("batchTimestampMs").alias("_as_of"))
+        last = last.crossJoin(F.broadcast(newest))
     else:
         last = last.withColumn("_as_of", F.lit(as_of_ms).cast("bigint"))
     lag = F.col("_as_of") - F.col("lastBatchTimestampMs")

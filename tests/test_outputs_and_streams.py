@@ -18,6 +18,7 @@ from offsetlens.streaming import log_stream
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    # Made-up values with commas, quotes, line breaks and blanks.
     rows = [("a,b", 'q"x', " sp ", ""), ("line\nbreak", "cr\rx", "plain", "x")]
     df = spark.createDataFrame(rows, "datetimeUtc STRING, topicName STRING, topicPartition STRING, currentOffset STRING")
     out = str(tmp_path / "csv")
@@ -28,6 +29,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
 
 
 def test_single_csv_bytes_of_the_golden_tree(spark, tmp_path):
+    # A made-up tree; job2/broken.txt is corrupted on purpose.
     meta = "{'batchWatermarkMs': 0, 'batchTimestampMs': 1626616200136}"
     root = tmp_path / "raw_logs"
     files = {
