@@ -204,3 +204,14 @@ def test_rewriting_a_date_replaces_only_its_folders(spark, tmp_path):
     table_plan.write_report_by_topic_day(again, out)
     got = sorted((r.topicName, str(r.batchDate), r.currentOffset) for r in table_plan.read_report_by_topic_day(spark, out).collect())
     assert got == [("007", "2025-01-02", "12"), ("a.b", "2025-01-01", "10"), ("a.b", "2025-01-02", "99")]
+
+
+def test_tree_writer_rejects_bad_paths_before_writing(spark, tmp_path):
+    import pytest
+
+    root = tmp_path / "tree"
+    for bad in (["job1/a.txt", "job1/a.txt"], ["../escape.txt"], ["/abs.txt"]):
+        records = spark.createDataFrame([(p, "x") for p in bad], "sourcePath STRING, value STRING")
+        with pytest.raises(ValueError):
+            write_log_tree(records, str(root))
+    assert not root.exists() or not any(root.rglob("*.txt"))
