@@ -215,3 +215,22 @@ def test_tree_writer_rejects_bad_paths_before_writing(spark, tmp_path):
         with pytest.raises(ValueError):
             write_log_tree(records, str(root))
     assert not root.exists() or not any(root.rglob("*.txt"))
+
+
+def test_dedup_and_alert_streams_pass_each_version_once(spark, sf0001, tmp_path):
+    from offsetlens.operators import history
+
+    source = str(tmp_path / "arrivals")
+    os.makedirs(source)
+    _split_deliveries(spark, sf0001, source, 3)
+    stream = log_stream.log_file_stream(spark, source, max_files_per_trigger=1)
+    run = str(tmp_path / "dedup")
+    log_stream.run_dedup(stream, f"{run}/out", f"{run}/ck")
+    log_stream.run_dedup(stream, f"{run}/out", f"{run}/ck")
+    got = log_stream.read_files_output(spark, f"{run}/out", tables.LOG_FILES_SCHEMA)
+    assert normalized(got.collect()) == normalized(tables.log_files(spark, sf0001).distinct().collect())
+    alerts = str(tmp_path / "alerts")
+    log_stream.run_late_alerts(stream, f"{alerts}/out", f"{alerts}/ck")
+    got = log_stream.read_files_output(spark, f"{alerts}/out", log_stream.ALERT_SCHEMA)
+    want = history.late_log_files(tables.log_files(spark, sf0001)).where("kind = 'late'").drop("kind")
+    assert normalized(got.collect()) == normalized(want.collect())
