@@ -6,7 +6,8 @@ in braces holds one or more entries ``quoted partition : quoted offset``
 separated by commas, with any spacing and straight or typographic quotes.
 Values are decimal digits of any width; they become INT and BIGINT.
 
-Everything is a regular expression over the line, evaluated by the JVM.
+Lines are tested and parsed by regular expressions evaluated in the JVM;
+lines already known to be valid are cut apart with plain string functions.
 """
 
 from __future__ import annotations
