@@ -231,3 +231,18 @@ def latest_partition_offsets(entries: DataFrame) -> DataFrame:
         F.col("_w.modification_time").alias("modification_time"),
         "versions",
     )
+
+
+def quarantine_trend(log_files: DataFrame) -> DataFrame:
+    """Invalid file versions per reason and UTC write date, with the jobs they touch.
+
+    Shows when a collector started delivering broken files.  Every distinct
+    version of a read file counts once, on the UTC date of its modification
+    time (computed from epoch microseconds, whatever the session time zone).
+    """
+    analysis = analyze_files(read_files(versions_by_path(log_files)), keep=["modification_time"])
+    invalid = filter_once(analysis.select("path", "jobName", "modification_time", "reason"), F.col("reason").isNotNull())
+    written = F.date_from_unix_date(F.floor(F.unix_micros("modification_time") / 86400000000).cast("int"))
+    return invalid.groupBy(written.alias("modifiedDate"), "reason").agg(
+        F.count("*").alias("files"), F.countDistinct("jobName").alias("jobs")
+    )

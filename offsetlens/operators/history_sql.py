@@ -132,3 +132,9 @@ FROM old_keys o FULL OUTER JOIN new_keys n
   ON o.sp = n.sp AND o.topicName = n.topicName AND o.topicPartition = n.topicPartition
 WHERE o.sp IS NULL OR n.sp IS NULL OR o.b <> n.b
 """
+
+QUARANTINE_TREND_SQL = VERSION_PARSE_CTES_SQL + """
+SELECT DATE '1970-01-01' + CAST(epoch_us(modification_time) // 86400000000 AS INTEGER) AS modifiedDate, reason,
+       count(*) AS files, count(DISTINCT jobName) AS jobs
+FROM file_reasons WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

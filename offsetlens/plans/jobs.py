@@ -245,6 +245,10 @@ def late_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_log_files(tables.log_files(spark, data_dir))
 
 
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.quarantine_trend(tables.log_files(spark, data_dir))
+
+
 def _moment(spark: SparkSession, data_dir: str, fraction: float) -> _dt.datetime:
     """A moment ``fraction`` of the way through the deliveries' write times."""
     bounds = tables.log_files(spark, data_dir).agg(

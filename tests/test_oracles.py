@@ -56,6 +56,7 @@ CASES = {
     "duplicate_log_files": (jobs.duplicate_log_files, history_sql.DUPLICATE_LOG_FILES_SQL),
     "rewritten_log_files": (jobs.rewritten_log_files, history_sql.REWRITTEN_LOG_FILES_SQL),
     "late_log_files": (jobs.late_log_files, history_sql.LATE_LOG_FILES_SQL),
+    "quarantine_trend": (jobs.quarantine_trend, history_sql.QUARANTINE_TREND_SQL),
     "streaming_late_file_alerts": (jobs.streaming_late_file_alerts, history_sql.STREAMING_LATE_FILE_ALERTS_SQL),
     "offset_progress_rate": (jobs.offset_progress_rate, history_sql.OFFSET_PROGRESS_RATE_SQL),
     "offset_regressions": (jobs.offset_regressions, history_sql.OFFSET_REGRESSIONS_SQL),
