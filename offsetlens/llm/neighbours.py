@@ -3,8 +3,11 @@
 1. A sample of vectors gives a graph of nearest neighbours.  The graph is cut into
    parts of equal size that keep neighbours together.
 2. A small softmax classifier learns which part a vector belongs to.
-3. Every vector is stored in its most probable part.  A query looks into the
-   ``PROBES`` most probable ones and ranks what it finds by exact distance.
+3. Every vector is stored in its most probable part.  A query looks into its
+   most probable ones and ranks what it finds by exact distance.  How many it
+   takes to find ``RECALL`` of the neighbours is measured on a fifth of the sample that the
+   classifier does not learn from: few where vectors form clusters, most parts where
+   they have no structure.
 
 Parts are dealt out in blocks of bounded size, and so are a part's queries, so a part with
 a third of all vectors is searched by many tasks.  A block gives at most ``k``
@@ -25,7 +28,8 @@ from offsetlens.llm.text_arrays import batches_of
 
 #: Vectors that the partitions are learned from.
 SAMPLE = 6000
-PARTS, PROBES = 16, 7
+PARTS = 16
+RECALL = 0.95
 #: Stored vectors, and queries, that one task compares at a time.
 BLOCK, QUERY_BLOCK = 20_000, 2_000
 
@@ -101,6 +105,16 @@ def train_router(x: np.ndarray, part: np.ndarray, parts: int, steps: int = 300)
     return weights
 
 
+def probes_needed(x: np.ndarray, graph: np.ndarray, weights: np.ndarray, recall: float = RECALL) -> int:
+    """How many of their most probable parts the rows must search to find ``recall`` of their neighbours."""
+    score = x @ weights[:-1] + weights[-1]
+    rank = np.argsort(np.argsort(-score, axis=1, kind="stable"), axis=1)
+    held_out = np.arange(0, len(x), 5)
+    needed = rank[held_out[:, None], score.argmax(axis=1)[graph[held_out]]]
+    found = np.cumsum(np.bincount(needed.ravel(), minlength=score.shape[1])) / needed.size
+    return int(np.searchsorted(found, recall) + 1)
+
+
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -166,13 +180,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     sample = np.array(valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["v"].tolist(), float)
     scale = float(np.sqrt((sample**2).sum(axis=1).mean()))
     parts = min(PARTS, max(1, len(sample) // 300))
-    weights = np.zeros((sample.shape[1] + 1, 1))
+    weights, probes = np.zeros((sample.shape[1] + 1, 1)), 1
     if parts > 1:
-        part = balanced_partition(neighbour_graph(sample / scale), parts)
-        weights = train_router(sample / scale, part, parts)
+        x = sample / scale
+        graph = neighbour_graph(x)
+        part = balanced_partition(graph, parts)
+        learned = np.arange(len(x)) % 5 != 0
+        weights = train_router(x[learned], part[learned], parts)
+        probes = min(parts, probes_needed(x, graph, weights))
 
     stored = _routed(valid, weights, scale, 1)
-    asked = _routed(queries, weights, scale, PROBES)
+    asked = _routed(queries, weights, scale, probes)
     sizes = stored.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     asking = asked.groupBy("part").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("query_blocks"))
     blocks = F.broadcast(spark.createDataFrame(sizes.join(asking, "part").collect(), "part int, blocks int, query_blocks int"))
