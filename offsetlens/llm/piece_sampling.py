@@ -174,7 +174,7 @@ def with_sampled_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = piece_lattice(model_file, sharpness)
-        for rows, data, offsets in runs(batches):
+        for rows, data, offsets in runs(batches, most=1 << 19):
             keys = rows.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
             ids, bounds = lattice.sample(data, offsets, keys, seed)
             column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
