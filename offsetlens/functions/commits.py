@@ -22,7 +22,7 @@ _ENTRY_NC = rf"{_Q}{_QS}{_Q}\s*:\s*{_Q}{_QS}{_Q}"
 
 # group 1: topic in straight quotes, group 2: topic in typographic quotes, group 3: map body.
 COMMIT_PATTERN = "(?s)^(?:\"([^\"]*)\"|“([^”]*)”)" + r"\s*:\s*\{(.*)\}\s*\z"
-MAP_BODY_PATTERN = rf"^\s*{_ENTRY_NC}(?:\s*,\s*{_ENTRY_NC})*\s*\z"
+MAP_BODY_PATTERN = rf"^\s*{_ENTRY_NC}(?:\s*,\s*{_ENTRY_NC})*+\s*\z"
 ENTRY_PATTERN = _ENTRY
 DIGITS_PATTERN = r"^[0-9]+\z"
 
@@ -85,7 +85,7 @@ def commit_is_valid(topic: Column, entries: Column) -> Column:
 _ENTRY_DIGITS = rf"{_Q}[0-9]+{_Q}\s*:\s*{_Q}[0-9]+{_Q}"
 VALID_COMMIT_PATTERN = (
     "^(?:\"[^\"]*\"|“[^”]*”)"
-    + rf"\s*:\s*\{{\s*{_ENTRY_DIGITS}(?:\s*,\s*{_ENTRY_DIGITS})*\s*\}}\s*\z"
+    + rf"\s*:\s*\{{\s*{_ENTRY_DIGITS}(?:\s*,\s*{_ENTRY_DIGITS})*+\s*\}}\s*\z"
 )
 # A partition with ten or more significant digits, or an offset with nineteen or
 # more, may overflow INT or BIGINT; only such lines need the exact range test.

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-METADATA_SCHEMA = "batchWatermarkMs BIGINT, batchTimestampMs BIGINT"
+METADATA_SCHEMA = "batchWatermarkMs: BIGINT, batchTimestampMs: BIGINT"
 JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
 # An object: '{' first, '}' last (trailing white space allowed).
-OBJECT_PATTERN = r"^\{.*\}\s*\z"
+OBJECT_PATTERN = r"(?s)^\{.*\}\s*\z"
 
 # Epoch milliseconds of 0001-01-01 00:00:00 and of the last millisecond of 9999-12-31.
 MIN_TIMESTAMP_MS = -62135596800000
@@ -24,8 +24,11 @@ MAX_TIMESTAMP_MS = 253402300799999
 
 def parse_metadata(line: Column) -> Column:
     """``struct<batchWatermarkMs, batchTimestampMs>``; fields null when unreadable."""
-    parsed = F.from_json(line, METADATA_SCHEMA, JSON_OPTIONS)
-    is_object = line.rlike(OBJECT_PATTERN)
+    # Followed by an end mark in an array, so that text after the object, which the parser would skip, shows.
+    marked = F.concat(F.lit("["), line, F.lit(', {"_end": true}]'))
+    values = F.from_json(marked, f"array<struct<{METADATA_SCHEMA}, _end: BOOLEAN>>", JSON_OPTIONS)
+    parsed = F.get(values, 0)
+    is_object = line.rlike(OBJECT_PATTERN) & (F.size(values) == 2) & F.get(values, 1)["_end"]
     return F.struct(
         F.when(is_object, parsed["batchWatermarkMs"]).alias("batchWatermarkMs"),
         F.when(is_object, parsed["batchTimestampMs"]).alias("batchTimestampMs"),

@@ -4,9 +4,7 @@ Sketches (HyperLogLog, quantile summaries) are mergeable aggregation buffers,
 so they are built per task and merged after the shuffle: a topic with a third
 of all rows costs no more than any other.  The sample is a hash of the seed
 and the path, so it does not depend on partitioning.  Connected components
-are found by iterated min-label propagation over the job-topic edges, a join
-and an aggregation per round, with the labels checkpointed between rounds to
-keep the plan short.
+link all jobs that share a topic, directly or through others.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offsetlens.operators.components import connected_components
 from offsetlens.operators.tree import read_files
 from offsetlens.storage import checkpoint_root, materialize
 
@@ -22,7 +21,6 @@ from offsetlens.storage import checkpoint_root, materialize
 HLL_LG_K = 14
 # Quantile summaries keep a rank error of 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10000
-MAX_LABEL_ROUNDS = 200
 
 
 def approx_distinct_jobs_per_topic(commits: DataFrame) -> DataFrame:
@@ -58,24 +56,14 @@ def topic_consumer_components(commits: DataFrame) -> DataFrame:
     spark = commits.sparkSession
     checkpoint_root(spark)
     edges = materialize(commits.select("jobName", "topicName").distinct())
-    labels = materialize(edges.select("jobName").distinct().withColumn("label", F.col("jobName")))
-    for _ in range(MAX_LABEL_ROUNDS):
-        topic_labels = edges.join(labels, "jobName").groupBy("topicName").agg(F.min("label").alias("label"))
-        new_labels = materialize(
-            edges.join(topic_labels, "topicName").groupBy("jobName").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "jobName")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("component labels did not settle")
+    # Jobs are linked to the smallest job of each topic, which connects them as the topic does.
+    first = edges.groupBy("topicName").agg(F.min("jobName").alias("first"))
+    linked = connected_components(edges.join(first, "topicName"), "jobName", "first")
+    jobs = edges.select(F.col("jobName")).distinct()
+    labels = materialize(
+        jobs.join(linked, jobs["jobName"] == linked["node"], "left")
+        .select("jobName", F.coalesce("component", "jobName").alias("label"))
+    )
     per_component = (
         edges.join(labels, "jobName")
         .groupBy("label")

@@ -137,7 +137,7 @@ def file_delays(log_files: DataFrame) -> DataFrame:
         "path",
         "modification_time",
         "batchTimestampMs",
-        (modification_ms() - F.col("batchTimestampMs")).alias("delayMs"),
+        F.try_subtract(modification_ms(), F.col("batchTimestampMs")).alias("delayMs"),
     )
 
 

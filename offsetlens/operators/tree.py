@@ -15,14 +15,13 @@ which would sort every input row to drop the few percent that are copies.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offsetlens.functions.paths import dir_part, is_read_file
-
-# Up to this many directories are matched by prefix tests pushed into the scan;
-# longer lists are matched by a broadcast join on the directory name.
-PREFIX_FILTER_LIMIT = 64
+from offsetlens.functions.paths import is_read_file
 
 LATEST_LOG_TREE_SQL = """
 SELECT path, modification_time, length, content
@@ -65,12 +64,7 @@ def files_in_dirs(files: DataFrame, dirs: list[str]) -> DataFrame:
     wanted = list(dict.fromkeys(dirs))
     if not wanted:
         return files.where(F.lit(False))
-    if len(wanted) > PREFIX_FILTER_LIMIT:
-        spark = files.sparkSession
-        names = spark.createDataFrame([(d,) for d in wanted], "_dir STRING")
-        return files.join(F.broadcast(names), dir_part(F.col("path")) == F.col("_dir")).drop("_dir")
-    condition = None
-    for d in wanted:
-        test = F.col("path").startswith(d + "/")
-        condition = test if condition is None else condition | test
-    return files.where(condition)
+    tests = [F.col("path").startswith(d + "/") for d in wanted]
+    while len(tests) > 1:  # joined in pairs: a chain of thousands would be too deep for the planner
+        tests = [reduce(or_, tests[i : i + 2]) for i in range(0, len(tests), 2)]
+    return files.where(tests[0])

@@ -95,8 +95,10 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     fc.rename(src, dst, options)
 
 
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    return bool(_fs(spark, source).rename(_jvm_path(spark, source), _jvm_path(spark, target)))
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to the free path ``target``; file systems that report failure quietly raise here."""
+    if not _fs(spark, source).rename(_jvm_path(spark, source), _jvm_path(spark, target)):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def delete_own(spark: SparkSession, path: str) -> None:

@@ -140,7 +140,7 @@ def test_streams_do_not_depend_on_batching_or_restarts(spark, sf0001, tmp_path):
     inc = str(tmp_path / "inc")
     log_stream.run_incremental_report(stream, f"{inc}/out", f"{inc}/ck")
     log_stream.run_incremental_report(stream, f"{inc}/out", f"{inc}/ck")
-    got = spark.read.schema(log_stream.INCREMENTAL_SCHEMA).parquet(f"{inc}/out")
+    got = log_stream.read_files_output(spark, f"{inc}/out", log_stream.INCREMENTAL_SCHEMA)
     versions = tables.log_files(spark, sf0001).distinct()
     want = parse.to_report(
         parse.commits_from_analysis(parse.analyze_files(versions, keep=["modification_time"]), "drop",
@@ -234,3 +234,30 @@ def test_dedup_and_alert_streams_pass_each_version_once(spark, sf0001, tmp_path)
     got = log_stream.read_files_output(spark, f"{alerts}/out", log_stream.ALERT_SCHEMA)
     want = history.late_log_files(tables.log_files(spark, sf0001)).where("kind = 'late'").drop("kind")
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_late_deliveries_and_far_batch_times_are_never_lost(spark, tmp_path):
+    # Made-up log files: the last one arrives five days out of order, the second has a batch time in 2100.
+    deliveries = [
+        ("job1/loga0.txt", "2025-03-10 10:00:00", 1741600000000),
+        ("job2/loga0.txt", "2025-03-10 11:00:00", 4102444800000),
+        ("job3/loga0.txt", "2025-03-05 10:00:00", 1741168000000),
+    ]
+    source = str(tmp_path / "arrivals")
+    os.makedirs(source)
+    for k, (path, written, batch_ms) in enumerate(deliveries):
+        text = f"v1\n{{'batchWatermarkMs': 0, 'batchTimestampMs': {batch_ms}}}\n\"a\": {{\"0\" : \"{k}\"}}\n"
+        row = spark.createDataFrame([(path, written, len(text), text)], "path STRING, t STRING, length BIGINT, content STRING")
+        row = row.selectExpr("path", "CAST(t AS TIMESTAMP) AS modification_time", "length", "content")
+        row.coalesce(1).write.parquet(f"{source}/batch-{k}")
+        (part,) = [n for n in os.listdir(f"{source}/batch-{k}") if n.endswith(".parquet")]
+        os.rename(f"{source}/batch-{k}/{part}", f"{source}/log_files-{k}.parquet")
+    stream = log_stream.log_file_stream(spark, source, max_files_per_trigger=1)
+    run = str(tmp_path / "run")
+    log_stream.run_dedup(stream, f"{run}/d", f"{run}/dc")
+    assert log_stream.read_files_output(spark, f"{run}/d", tables.LOG_FILES_SCHEMA).count() == 3
+    for _ in range(2):
+        log_stream.run_hourly_commit_counts(stream, f"{run}/h", f"{run}/hc")
+    assert sum(r["commits"] for r in log_stream.read_hourly_commit_counts(spark, f"{run}/h").collect()) == 3
+    log_stream.run_latest_offsets(stream, f"{run}/l", f"{run}/lc")
+    assert log_stream.read_latest_offsets(spark, f"{run}/l").count() == 3
