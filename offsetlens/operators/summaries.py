@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from offsetlens.functions.times import epoch_ms_to_timestamp
 from offsetlens.functions.paths import dir_part
 from offsetlens.functions.times import utc_date
 from offsetlens.operators.ranges import explode_range
@@ -230,3 +231,46 @@ def partition_offset_lag(commits: DataFrame) -> DataFrame:
         "jobName", "topicName", "topicPartition", "currentOffset", "batchTimestampMs", "frontierOffset",
         (F.col("frontierOffset") - F.col("currentOffset")).alias("lagOffsets"),
     )
+
+
+def consumer_lag_by_batch_hour(commits: DataFrame) -> DataFrame:
+    """Per UTC batch hour, how far each job trails the highest offset of the same topic partition.
+
+    ``commits`` holds those of all file versions.  They are reduced to one row per job,
+    partition and hour before the comparison.
+    """
+    hour = F.col("batchTimestampMs") - F.pmod("batchTimestampMs", F.lit(3600000))
+    keys = ["batchHour", "topicName", "topicPartition"]
+    per_job = commits.withColumn("batchHour", epoch_ms_to_timestamp(hour)).groupBy(*keys, "jobName").agg(
+        F.max("currentOffset").alias("currentOffset")
+    )
+    together = Window.partitionBy(*keys)
+    return per_job.withColumn("maxOffset", F.max("currentOffset").over(together)).select(
+        "batchHour", "jobName", "topicName", "topicPartition", "currentOffset", "maxOffset",
+        (F.col("maxOffset") - F.col("currentOffset")).alias("lag"),
+        F.count("*").over(together).alias("jobs"),
+    )
+
+
+def job_topic_churn(commits: DataFrame) -> DataFrame:
+    """Topics that a job started or stopped committing to from one of its batch dates to the next.
+
+    ``commits`` holds those of all file versions.
+    """
+    day = F.to_date(epoch_ms_to_timestamp(F.col("batchTimestampMs")))
+    topics = commits.select("jobName", "topicName", day.alias("date")).distinct()
+    in_order = Window.partitionBy("jobName").orderBy("date")
+    dates = topics.select("jobName", "date").distinct().select(
+        "jobName", "date", F.lag("date").over(in_order).alias("before"), F.lead("date").over(in_order).alias("after")
+    )
+    of_topic = Window.partitionBy("jobName", "topicName").orderBy("date")
+    seen = topics.join(dates, ["jobName", "date"]).select(
+        "*", F.lag("date").over(of_topic).alias("had"), F.lead("date").over(of_topic).alias("has")
+    )
+    started = seen.where("before IS NOT NULL AND NOT (had <=> before)").select(
+        "jobName", F.col("before").alias("fromDate"), F.col("date").alias("toDate"), "topicName", F.lit("started").alias("change")
+    )
+    stopped = seen.where("after IS NOT NULL AND NOT (has <=> after)").select(
+        "jobName", F.col("date").alias("fromDate"), F.col("after").alias("toDate"), "topicName", F.lit("stopped").alias("change")
+    )
+    return started.unionByName(stopped)

@@ -201,6 +201,18 @@ def partition_offset_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.partition_offset_lag(_commits(spark, data_dir))
 
 
+def _all_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse.commit_table(tree.distinct_versions(tables.log_files(spark, data_dir)))
+
+
+def consumer_lag_by_batch_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.consumer_lag_by_batch_hour(_all_commits(spark, data_dir))
+
+
+def job_topic_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.job_topic_churn(_all_commits(spark, data_dir))
+
+
 def top_topics_by_files(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return summaries.top_topics_by_files(_commits(spark, data_dir), k)
 
