@@ -13,9 +13,10 @@ links connect.
 3. In each bucket every class is compared with the smallest one.  A candidate
    pair must agree in enough minima, and then on the full sets.
    The links found already join most buckets into one component.
-4. Where a bucket still holds several components, the classes of different
-   components are compared in blocks of bounded size.  A block gives only
-   the links that join something new, never all pairs.
+4. Where a bucket still holds several components, the classes outside its
+   largest component are compared with all others, in blocks of bounded size.
+   Two classes are compared only in the first bucket that they share, and a
+   block gives only the links that join something new, never all pairs.
 
 Components are found by alternating large-star and small-star steps.
 """
@@ -122,8 +123,10 @@ def _similar(a: bytes, b: bytes, percent: int) -> bool:
     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
         return False
-    both = len(x) + len(y) - len(np.union1d(x, y))
-    return 100 * both >= percent * (len(x) + len(y) - both)
+    merged = np.concatenate([x, y])
+    merged.sort()
+    both = np.count_nonzero(merged[1:] == merged[:-1])
+    return 100 * both >= percent * (len(merged) - both)
 
 
 def _least_agreement(percent: int) -> int:
@@ -151,8 +154,9 @@ def _block_links(percent: int):
     least = _least_agreement(percent)
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("node")
+        block = block.drop_duplicates(["node", "shingles"])
         ids, sides, sets = block["node"].tolist(), block["side"].to_numpy(), block["shingles"].tolist()
+        band = block["band"].iloc[0]
         minima = np.stack([np.frombuffer(m, np.uint32) for m in block["minima"]])
         component = pd.factorize(block["component"])[0]
         same_block = bool((block["low"] == block["high"]).iloc[0])
@@ -162,8 +166,9 @@ def _block_links(percent: int):
                 continue
             others = (component != component[i]) & (same_block | (sides != sides[i]))
             near = np.flatnonzero(others)
-            near = near[(minima[near] == minima[i]).sum(axis=1) >= least]
-            for j in near:
+            equal = minima[near] == minima[i]
+            first_shared = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1)
+            for j in near[(equal.sum(axis=1) >= least) & (first_shared == band)]:
                 if component[j] != component[i] and _similar(sets[i], sets[j], percent):
                     found.append((ids[i], ids[j]))
                     component[component == component[j]] = component[i]
@@ -189,9 +194,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     known = sketches.where("doc_id IS NOT NULL AND digest IS NOT NULL")
     classes = known.groupBy("digest").agg(F.min("doc_id").alias("node"))
     heads = known.join(classes, (known.digest == classes.digest) & (known.doc_id == classes.node), "left_semi")
-    banded = heads.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = materialize(banded.join(buckets, "bucket").select("bucket", "node", "first"))
+    banded = heads.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "bucket"))
+    ends = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    buckets = ends.where("first < last")
+    members = materialize(banded.join(buckets, "bucket").select("bucket", "band", "node", "first").distinct())
 
     full, columns = _full_sets(shingle_words)
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
@@ -208,13 +214,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     components = connected_components(links)
 
     placed = members.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
+        "bucket", "band", "node", F.coalesce("component", "node").alias("component")
     )
     mixed = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-        .where("low < high")
-        .select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        placed.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"))
+        .where("largest.size < size")
     )
     rest = materialize(placed.join(mixed, "bucket"))
     if rest.limit(1).count():
@@ -240,16 +247,30 @@ def _one_end(sets: DataFrame, end: str) -> DataFrame:
 
 
 def _links_across(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components that share a bucket, looked for in pairs of blocks of its classes."""
-    dealt = rest.withColumn("side", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """Links between components that share a bucket, looked for in pairs of blocks of its classes.
+
+    A bucket of one block is compared as a whole.  In a larger one the largest component has
+    blocks of its own, which meet the blocks of the other classes but not each other.
+    """
+    crowded = F.col("size") > BLOCK
+    apart = crowded & (F.col("component") == F.col("largest.component"))
+    own = F.when(crowded, F.ceil(F.col("largest.size") / BLOCK)).otherwise(0).cast("int")
+    others = F.ceil((F.col("size") - F.when(crowded, F.col("largest.size")).otherwise(0)) / BLOCK).cast("int")
+    dealt = rest.select(
+        "*", apart.alias("apart"), own.alias("own"), others.alias("others"), F.xxhash64("node").alias("deal")
+    )
+    dealt = dealt.select(
+        "bucket", "band", "node", "component",
+        F.expr("int(if(apart, pmod(deal, own), own + pmod(deal, others)))").alias("side"),
+        F.explode(F.expr("sequence(if(apart, own, 0), own + others - 1)")).alias("other"),
+    )
     dealt = dealt.select(
-        "bucket", "node", "component", "side",
+        "bucket", "band", "node", "component", "side",
         F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
     )
     return (
         dealt.join(sets, dealt.node == sets.doc_id)
-        .select("bucket", "low", "high", "node", "component", "side", "shingles", "minima")
+        .select("bucket", "band", "low", "high", "node", "component", "side", "shingles", "minima")
         .groupBy("bucket", "low", "high")
         .applyInPandas(_block_links(percent), "a long, b long")
         .distinct()

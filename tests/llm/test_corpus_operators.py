@@ -74,6 +74,27 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs, empty):
     assert near_duplicates.without_near_duplicates(docs.union(docs), 2).count() == 2 * (len(set(root)) + 1)
 
 
+def test_crowded_buckets_of_several_groups_lose_no_link(spark, monkeypatch):
+    """Variants of one made-up text, some too far from most others, in more than one block of a bucket."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    random.seed(9)
+    texts = []
+    for i in range(70):
+        words = [f"w{j}" for j in range(80)]
+        for j in random.sample(range(80), 2 if i % 3 else 7):
+            words[j] = f"v{i}"
+        texts.append(" ".join(words))
+    sets = [_shingles(t, 2) for t in texts]
+    near = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= 80 * len(a | b)] for a in sets]
+    root = list(range(len(sets)))
+    for _ in sets:
+        root = [min(root[j] for j in row) for row in near]
+    assert len(set(root)) > 1
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    got = near_duplicates.near_duplicate_groups(table, 2)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(root))
+
+
 def test_repeated_lines_stay_in_the_last_document_only(docs, empty):
     holders = defaultdict(set)
     key = lambda line: _lower(line.strip(" \t\n\x0b\x0c\r"))
