@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a data folder of delivered tables.
 
 Each function takes a session and the folder holding ``log_files.parquet``,
-``job_dirs.parquet``, ``topic_lists.parquet`` and ``generation_requests.parquet``
+``job_dirs.parquet``, ``topic_lists.parquet``, ``generation_requests.parquet`` and ``topic_offsets.parquet``
 and returns the DataFrame of one report.  Jobs that write (CSV, partitioned
 tables, log trees, streams) write into a fresh run folder under the session's
 checkpoint folder and return what they wrote, read back.
@@ -14,12 +14,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offsetlens.operators import analytics, generate, history, lines, ordinal, parse, repair, summaries, tree
+from offsetlens.operators import analytics, broker, generate, history, lines, ordinal, parse, repair, summaries, tree
 from offsetlens.plans import generation as gen_plan
 from offsetlens.plans import tables as table_plan
 from offsetlens.sources import csv as csv_io
 from offsetlens.sources import tables
-from offsetlens.storage import run_folder
+from offsetlens.storage import materialize, run_folder
 from offsetlens.streaming import log_stream
 
 REPORT_COLUMNS = parse.REPORT_COLUMNS
@@ -296,6 +296,27 @@ def upsert_partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_plan.merge_partition_offsets(entries, table)
 
 
+# --- the broker's own offsets ------------------------------------------------------
+
+
+def broker_lag_at_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return broker.broker_lag_at_commit(_commits(spark, data_dir, with_source=True), tables.topic_offsets(spark, data_dir))
+
+
+def plan_job_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each job's restart offsets and the list of jobs that lose records; return the whole plan."""
+    offsets = upsert_partition_offsets(spark, data_dir)
+    restarts = materialize(broker.job_restarts(offsets, tables.topic_offsets(spark, data_dir)))
+    out = run_folder(spark, "job-restarts")
+    broker.restart_documents(restarts).write.json(f"{out}/restart-offsets")
+    broker.jobs_losing_records(restarts).write.json(f"{out}/jobs-losing-records")
+    return restarts
+
+
+def topic_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return broker.topic_volume_by_day(tables.topic_offsets(spark, data_dir))
+
+
 # --- analytics ---------------------------------------------------------------------
 
 

@@ -3,7 +3,7 @@
 ``log_files`` holds one row per delivered log file (path relative to the log
 root, modification time, size and whole text); ``job_dirs`` the directories
 under the root; ``topic_lists`` the topic-list files; ``generation_requests``
-the requests to generate log trees.  Each table is ``<folder>/<name>.parquet``.
+the requests to generate log trees; ``topic_offsets`` the broker's own offsets.  Each table is ``<folder>/<name>.parquet``.
 Reads name their columns so that Parquet scans only what a query uses.
 """
 
@@ -43,6 +43,13 @@ def topic_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_lists").select("list_name", "content", "updated_at")
 
 
+def topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of a topic partition's oldest and next offset at the broker."""
+    return read_table(spark, data_dir, "topic_offsets").select(
+        "reading_id", "measured_at", "topic_name", "topic_partition", "start_offset", "end_offset"
+    )
+
+
 def generation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "generation_requests").select(
         "request_id", "requested_at", "jobs_text", "partitions_text", "topic_list", "seed"
