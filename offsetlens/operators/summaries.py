@@ -9,7 +9,7 @@ time" are one-row aggregates joined back by broadcast, a size known to be one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offsetlens.functions.times import epoch_ms_to_timestamp
@@ -120,6 +120,20 @@ def batch_time_disagreement(commits: DataFrame) -> DataFrame:
     )
 
 
+def fold_case(text: Column) -> Column:
+    """``text`` without case differences, by Unicode simple case folding: its length stays.
+
+    The dotless i is a letter of its own there, although its capital is I.
+    """
+
+    def one(char: Column, other: Column) -> Column:
+        return F.when((F.length(other) == 1) & (char != "\u0131"), other).otherwise(char)
+
+    characters = F.regexp_extract_all(text, F.lit("(?s)(.)"), F.lit(1))
+    upper = F.transform(characters, lambda c: one(c, F.upper(c)))
+    return F.array_join(F.transform(upper, lambda c: one(c, F.lower(c))), "")
+
+
 def unknown_topics(commits: DataFrame, listed: DataFrame) -> DataFrame:
     """Commit topics that no list names exactly, and whether one matches ignoring case."""
     names = listed.select("topicName").distinct()
@@ -127,10 +141,10 @@ def unknown_topics(commits: DataFrame, listed: DataFrame) -> DataFrame:
         F.countDistinct("jobName").alias("jobs"), F.count("*").alias("commits")
     )
     unknown = per_topic.join(names, "topicName", "left_anti")
-    folded = names.select(F.lower("topicName").alias("_folded")).distinct().withColumn(
+    folded = names.select(fold_case(F.col("topicName")).alias("_folded")).distinct().withColumn(
         "_case_match", F.lit(True)
     )
-    return unknown.join(folded, F.lower(unknown["topicName"]) == folded["_folded"], "left").select(
+    return unknown.join(folded, fold_case(unknown["topicName"]) == folded["_folded"], "left").select(
         "topicName", "jobs", "commits",
         F.coalesce(F.col("_case_match"), F.lit(False)).alias("caseMatch"),
     )

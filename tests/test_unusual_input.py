@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from offsetlens.functions.metadata import parse_metadata
-from offsetlens.operators import analytics, generate, parse, tree
+from offsetlens.operators import analytics, generate, parse, summaries, tree
+from offsetlens.plans import tables
 from offsetlens.sources.log_tree import read_log_tree
 from pyspark.sql import functions as F
 
@@ -51,3 +52,29 @@ def test_trees_with_odd_bytes_and_folders_are_read(spark, tmp_path):
         (tmp_path / name).write_bytes(data)
     got = {r["path"]: r["content"] for r in read_log_tree(spark, str(tmp_path)).collect()}
     assert got == {"job1/a.txt": "v1\n�\n", "_job3/c.txt": "v1"}
+
+
+def test_case_folds_by_character(spark):
+    pairs = [("ſet", "SET", True), ("οδος", "ΟΔΟΣ", True), ("straße", "STRASSE", False), ("ı", "I", False), ("😀a\n", "😀A\n", True), ("", "", True)]
+    rows = spark.createDataFrame(pairs, "a STRING, b STRING, same BOOLEAN")
+    folded = rows.select("a", "same", (summaries.fold_case(F.col("a")) == summaries.fold_case(F.col("b"))).alias("got"))
+    assert all(r["same"] == r["got"] for r in folded.collect())
+
+
+def test_an_empty_topic_name_survives_its_folder(spark, tmp_path):
+    rows = spark.sql("SELECT 'x' datetimeUtc, topicName, '1' topicPartition, '2' currentOffset, DATE'2025-01-01' batchDate FROM VALUES (''), ('a.b-c') AS t(topicName)")
+    tables.write_report_by_topic_day(rows, str(tmp_path / "report"))
+    got = tables.read_report_by_topic_day(spark, str(tmp_path / "report"))
+    assert {r["topicName"] for r in got.collect()} == {"", "a.b-c"}
+    assert got.where("topicName = ''").count() == 1
+
+
+def test_requests_with_the_same_seed_draw_different_commits(spark):
+    requests = [(i, None, "5", "60", "topics", None) for i in (1, 2)]
+    schema = "request_id BIGINT, requested_at TIMESTAMP, jobs_text STRING, partitions_text STRING, topic_list STRING, seed BIGINT"
+    lists = spark.sql("SELECT 'topics' list_name, 'a b c' content, TIMESTAMP'2025-01-01' updated_at")
+    topics = generate.topic_table(lists)
+    commits = generate.synthesize_commits(generate.validate_requests(spark.createDataFrame(requests, schema), topics), topics)
+    times = {(r["requestId"], r["jobName"], r["topicName"]): r["batchTimestampMs"] for r in commits.collect()}
+    both = [k for k in times if k[0] == 1 and (2, *k[1:]) in times]
+    assert both and all(times[k] != times[(2, *k[1:])] for k in both)
