@@ -161,9 +161,7 @@ def _block_links(percent: int):
         component = pd.factorize(block["component"])[0]
         same_block = bool((block["low"] == block["high"]).iloc[0])
         found = []
-        for i in range(len(ids)):
-            if not same_block and sides[i] != block["low"].iloc[0]:
-                continue
+        for i in np.flatnonzero(component != np.bincount(component).argmax()):
             others = (component != component[i]) & (same_block | (sides != sides[i]))
             near = np.flatnonzero(others)
             equal = minima[near] == minima[i]
