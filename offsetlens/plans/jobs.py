@@ -448,6 +448,14 @@ def streaming_latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_stream.read_latest_offsets(spark, f"{run}/out")
 
 
+def streaming_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream-lag")
+    log_stream.run_latest_offsets(_stream(spark, data_dir), f"{run}/offsets", f"{run}/offsets-checkpoint")
+    readings = log_stream.broker_reading_stream(spark, data_dir, pattern="topic_offsets.parquet")
+    log_stream.run_end_offsets(readings, f"{run}/ends", f"{run}/ends-checkpoint")
+    return log_stream.read_consumer_lag(spark, f"{run}/offsets", f"{run}/ends")
+
+
 def streaming_commit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream-ingest")
     log_stream.run_commit_ingest(_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint")

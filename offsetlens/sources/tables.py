@@ -18,6 +18,10 @@ GENERATION_REQUESTS_SCHEMA = (
     "request_id BIGINT, requested_at TIMESTAMP, jobs_text STRING, partitions_text STRING, "
     "topic_list STRING, seed BIGINT"
 )
+TOPIC_OFFSETS_SCHEMA = (
+    "reading_id BIGINT, measured_at TIMESTAMP, topic_name STRING, topic_partition BIGINT, "
+    "start_offset BIGINT, end_offset BIGINT"
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
