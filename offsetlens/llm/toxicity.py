@@ -2,7 +2,8 @@
 
 1. Insults are looked up among word beginnings, so that inflected and compound
    forms count too.  The lexicon is gathered from labelled training documents: beginnings
-   that occur in toxic ones and hardly ever in clean ones.
+   that occur in toxic ones and hardly ever in clean ones.  A beginning that clean texts
+   hold by chance, but hardly ever several times, counts only where it repeats.
 2. The lexicon is dealt into several voters; further voters look at patterns
    (several different insults, insults in a large share of the words).
 3. A generative label model estimates, from how the voters agree over all
@@ -35,22 +36,48 @@ CANDIDATES, LEXICON = 100_000, 2_000
 LEXICON_VOTERS = 8
 VOTERS = LEXICON_VOTERS + 2
 _BEGINNINGS = (4, 5, 6, 8)
+#: A beginning gives one term for each of these numbers that its occurrences in a text reach;
+#: the terms' hashes differ in the last two bits.
+_REPEATS = (1, 2, 3, 4)
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the beginnings of all words and the text of each, and the words of each text."""
+def _terms(
+    data: np.ndarray, offsets: np.ndarray, likely: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different terms of each text: their hashes, texts and occurrences; and the words of each text.
+
+    A term is a beginning of words that occurs at least so many times in the text.
+    ``likely``: only beginnings whose top 20 bits are marked here.
+    """
     starts, ends, first = spans(_LETTER[data], offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     lower = LOWER[data]
     values, texts = [], []
     for n in _BEGINNINGS:
         long = ends - starts >= n
-        values.append(span_hashes(lower, starts[long], starts[long] + n))
-        texts.append(text[long])
-    return np.concatenate(values).view(np.int64), np.concatenate(texts), np.diff(first)
+        found, within = span_hashes(lower, starts[long], starts[long] + n), text[long]
+        if likely is not None:
+            maybe = likely[found >> np.uint64(44)]
+            found, within = found[maybe], within[maybe]
+        values.append(found)
+        texts.append(within)
+    beginnings, texts = np.concatenate(values).view(np.int64), np.concatenate(texts)
+    order = np.lexsort((texts, beginnings))
+    beginnings, texts = beginnings[order], texts[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (beginnings[1:] != beginnings[:-1]) | (texts[1:] != texts[:-1])
+    at = np.flatnonzero(new)
+    times = np.diff(np.append(at, len(order)))
+    reached = [(at[times >= n], times[times >= n], n) for n in _REPEATS]
+    return (
+        np.concatenate([beginnings[i] ^ (n - 1) for i, _, n in reached]),
+        np.concatenate([texts[i] for i, _, _ in reached]),
+        np.concatenate([t for _, t, _ in reached]),
+        np.diff(first),
+    )
 
 
 def _document_counts(training: DataFrame, among: np.ndarray | None) -> DataFrame:
@@ -59,15 +86,10 @@ def _document_counts(training: DataFrame, among: np.ndarray | None) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in runs(batches):
-            terms, texts, _ = _terms(data, offsets)
+            terms = _terms(data, offsets)[0]
             if among is not None:
-                known = among[np.minimum(np.searchsorted(among, terms), len(among) - 1)] == terms
-                terms, texts = terms[known], texts[known]
-            order = np.lexsort((texts, terms))
-            terms, texts = terms[order], texts[order]
-            new = np.ones(len(terms), bool)
-            new[1:] = (terms[1:] != terms[:-1]) | (texts[1:] != texts[:-1])
-            found, n = np.unique(terms[new], return_counts=True)
+                terms = terms[among[np.minimum(np.searchsorted(among, terms), len(among) - 1)] == terms]
+            found, n = np.unique(terms, return_counts=True)
             yield batches_of(schema, term=found, texts=n)
 
     return training.select("text").mapInArrow(run, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
@@ -101,21 +123,20 @@ def _votes(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("votes", pa.int32()), ("x", pa.list_(pa.float64()))])
     likely = np.zeros(1 << 20, bool)
     likely[lexicon.view(np.uint64) >> np.uint64(44)] = True
+    insult = np.unique(lexicon >> 2, return_inverse=True)[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in runs(batches):
-            terms, texts, n_words = _terms(data, offsets)
-            maybe = np.flatnonzero(likely[terms.view(np.uint64) >> np.uint64(44)])
-            terms, texts = terms[maybe], texts[maybe]
+            terms, texts, times, n_words = _terms(data, offsets, likely)
             at = np.searchsorted(lexicon, terms)
             hit = lexicon[np.minimum(at, len(lexicon) - 1)] == terms if len(lexicon) else np.zeros(0, bool)
-            at, texts = at[hit], texts[hit]
-            hits = np.bincount(texts, minlength=rows.num_rows)
-            pairs = np.unique(texts * (len(lexicon) + 1) + at)
-            row, term = np.divmod(pairs, len(lexicon) + 1)
+            at, texts, times = at[hit], texts[hit], times[hit]
             by_voter = np.zeros((rows.num_rows, LEXICON_VOTERS))
-            np.add.at(by_voter, (row, term % LEXICON_VOTERS), 1)
-            different = by_voter.sum(axis=1)
+            np.add.at(by_voter, (texts, at % LEXICON_VOTERS), 1)
+            # The terms of one beginning are one insult, and its occurrences count once.
+            once = np.unique(texts * (len(lexicon) + 1) + insult[at], return_index=True)[1]
+            hits = np.bincount(texts[once], times[once], rows.num_rows)
+            different = np.bincount(texts[once], minlength=rows.num_rows)
             share = hits / np.maximum(n_words, 1)
             votes = np.column_stack([by_voter > 0, different >= 3, share >= 0.01])
             x = np.column_stack([by_voter > 0, np.log1p(different), np.log1p(hits), np.sqrt(share)])

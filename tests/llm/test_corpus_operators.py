@@ -223,6 +223,25 @@ def test_scores_agree_with_held_out_labels(spark, sf001, empty):
     assert quality.quality_scores(empty, labels).count() == toxicity.toxicity_scores(empty, labels).count() == 0
 
 
+def test_insults_that_clean_texts_hold_once_by_chance_count_where_they_repeat(spark):
+    # Made-up words; "grumol" stands for an insult.
+    random.seed(11)
+    vocabulary = ["".join(random.choices("abcdefghijkl", k=7)) for _ in range(3000)]
+    rows = []
+    for i in range(1200):
+        toxic = int(i % 10 == 0)
+        words = random.choices(vocabulary, k=100)
+        for at in random.sample(range(100), 4 if toxic else int(i % 4 == 1)):
+            words[at] = "grumol" + random.choice(vocabulary)[:3]
+        rows.append((i, " ".join(words), toxic))
+    table = spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT")
+    held_out = F.col("doc_id") % 3 == 0
+    scores = toxicity.toxicity_scores(table.select("doc_id", "text"), table.where(~held_out).select("doc_id", "toxic"))
+    found = scores.join(table.where(held_out), "doc_id").where("score >= 0.7")
+    assert found.where("toxic = 1").count() == 40
+    assert found.where("toxic = 0").count() == 0
+
+
 def test_scores_have_a_value_for_odd_rows(docs, spark):
     labels = spark.createDataFrame([(3, None, None), (7, 1, 0)], "doc_id LONG, quality INT, toxic INT")
     for scores in (quality.quality_scores(docs, labels), toxicity.toxicity_scores(docs, labels)):
