@@ -11,16 +11,18 @@ Only ids and metadata are sorted, never texts.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offsetlens.llm.text_arrays import batches_of
 from offsetlens.operators.ordinal import with_row_index
+from offsetlens.storage import materialize
 
 BITS = 8
 
@@ -53,14 +55,44 @@ def hilbert_index(levels: np.ndarray, bits: int = BITS) -> np.ndarray:
     return position
 
 
-def _as_number(docs: DataFrame, name: str) -> Column:
-    """The column as a number in the same order (texts by their first six bytes); null comes first."""
-    if isinstance(docs.schema[name].dataType, T.NumericType):
-        number = F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))
-    else:
-        start = F.hex(F.substring(F.encode(F.col(name).cast("string"), "UTF-8"), 1, 6))
-        number = F.conv(F.rpad(start, 12, "0"), 16, 10).cast("double")
-    return F.coalesce(number, F.lit(-1e300))
+def _is_number(docs: DataFrame, name: str) -> bool:
+    return isinstance(docs.schema[name].dataType, T.NumericType)
+
+
+def _sortable(docs: DataFrame, name: str) -> Column:
+    """The column as a double, or as the bytes of its whole text behind a mark; null comes first."""
+    if _is_number(docs, name):
+        return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")), F.lit(-1e300))
+    text = F.concat(F.lit("=").cast("binary"), F.col(name).cast("string").cast("binary"))
+    return F.coalesce(text, F.lit("").cast("binary"))
+
+
+def _text_cuts(docs: DataFrame, name: str) -> list[bytes]:
+    """The last value of each level of a text column, in order.
+
+    Different values are counted, then sorted in ranges; only a count for each range and the cuts reach the driver.
+    """
+    spark = docs.sparkSession
+    counts = docs.groupBy(_sortable(docs, name).alias("value")).agg(F.count("*").alias("n"))
+    ranges = counts.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "value")
+    ranges = materialize(ranges.withColumn("part", F.spark_partition_id()))
+    starts, rows = [], 0
+    for part, n in sorted(ranges.groupBy("part").agg(F.sum("n")).collect()):
+        starts.append((part, rows))
+        rows += n
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = ranges.join(F.broadcast(spark.createDataFrame(starts, "part INT, start LONG")), "part").withColumn("upto", upto)
+    cuts = placed.where(f"upto * {1 << BITS} div {max(rows, 1)} > (upto - n) * {1 << BITS} div {max(rows, 1)}")
+    return sorted(bytes(r["value"]) for r in cuts.select("value").collect())
+
+
+def _levels(values: pa.Array, cuts: np.ndarray | list[bytes]) -> np.ndarray:
+    """How many cuts lie below each value."""
+    if isinstance(cuts, np.ndarray):
+        return np.searchsorted(cuts, values.to_numpy(zero_copy_only=False), "left")
+    different = values.dictionary_encode()
+    levels = np.array([bisect_left(cuts, v) for v in different.dictionary.to_pylist()], np.int64)
+    return levels[different.indices.to_numpy()]
 
 
 def hilbert_shards(
@@ -75,17 +107,18 @@ def hilbert_shards(
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     numbers = docs.select(
         "doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.array(*(_as_number(docs, d) for d in dimensions)).alias("at"),
+        *(_sortable(docs, d).alias(f"d{i}") for i, d in enumerate(dimensions)),
     )
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = docs.agg(*(F.percentile_approx(_as_number(docs, d), steps, 2000).alias(f"d{i}") for i, d in enumerate(dimensions))).first()
-    edges = [np.unique(c or []) for c in cuts]
+    numeric = [d for d in dimensions if _is_number(docs, d)]
+    found = docs.agg(*(F.percentile_approx(_sortable(docs, d), steps, 2000).alias(d) for d in numeric)).first() if numeric else ()
+    cuts = dict(zip(numeric, (np.unique(c or []) for c in found), strict=True))
+    cuts |= {d: _text_cuts(docs, d) for d in dimensions if d not in cuts}
     schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("text_crc32", pa.int64()), ("curve", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("at").flatten().to_numpy().reshape(batch.num_rows, len(edges))
-            levels = np.column_stack([np.searchsorted(e, a, "left") for e, a in zip(edges, at.T, strict=True)])
+            levels = np.column_stack([_levels(batch.column(f"d{i}"), cuts[d]) for i, d in enumerate(dimensions)])
             yield batches_of(schema, **{n: batch.column(n) for n in schema.names[:3]}, curve=hilbert_index(levels))
 
     placed = numbers.mapInArrow(run, "doc_id long, size long, text_crc32 long, curve long")

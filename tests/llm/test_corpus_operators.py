@@ -193,6 +193,16 @@ def test_shards_are_even_and_follow_the_hilbert_curve(docs, empty, tmp_path):
     assert docs.sparkSession.read.parquet(str(tmp_path / "s")).count() == known.count()
 
 
+def test_sources_with_a_common_beginning_get_shards_of_their_own(spark):
+    sources = [None, "", *(f"https://www.example.org/{i}" for i in range(14))]
+    rows = [(i, "text", "en", sources[i % 16], 4) for i in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG")
+    shards = defaultdict(set)
+    for r in sharding.hilbert_shards(docs, 16).collect():
+        shards[r["shard"]].add(sources[r["doc_id"] % 16])
+    assert len(shards) == 16 and all(len(s) == 1 for s in shards.values())
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 16))
