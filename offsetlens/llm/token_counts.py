@@ -1,11 +1,8 @@
-"""Token counts by a compiled finite-state transducer.
-
-The tokenizer is compiled, as texts need it, into a deterministic transducer
-over segments of text: each transition reads one segment and is annotated with the number
-of tokens that it emits.  A segment begins where the tokenizer always cuts, so every transition leads back to the
-start state, and the state map of any chunk of text is just the count that it adds.
-Such maps compose by addition: one prefix scan over the segments of many texts gives the
-count of each text.
+"""Token counts from the counts of text segments.
+
+A segment begins where the tokenizer always cuts, so a text has as many tokens as its
+segments together.  The tokenizer counts each different segment once per worker, and one
+running sum over the segments of many texts gives the count of each text.
 
 Texts are read once and never shuffled.
 """
