@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offsetlens.llm import decontamination, line_dedup, near_duplicates, neighbours, piece_sampling
-from offsetlens.llm import quality, sharding, token_counts, token_files, toxicity
+from offsetlens.llm import quality, sharding, simhash, token_counts, token_files, toxicity
 from offsetlens.storage import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -91,3 +91,8 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 1024."""
     return token_counts.token_counts(_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
+
+
+def simhash_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of documents within three bits."""
+    return simhash.simhash_groups(_table(spark, data_dir, "documents"))
