@@ -16,6 +16,9 @@ from offsetlens.functions.metadata import timestamp_in_range
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def epoch_ms_to_timestamp(ms: Column) -> Column:
     """UTC wall-clock TIMESTAMP_NTZ ``ms`` milliseconds after 1970; null outside years 1-9999."""
     return F.when(
@@ -47,3 +50,9 @@ def format_epoch_ms(ms: Column, tz: str = "UTC") -> Column:
 def utc_date(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
     return F.to_date(epoch_ms_to_timestamp(ms))
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    micros = F.unix_micros(time)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int"))

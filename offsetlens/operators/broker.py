@@ -68,6 +68,11 @@ def broker_lag_at_commit(commits: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+RESTART_COLUMNS = [
+    "jobName", "topicName", "topicPartition", "committedOffset", "status", "restartOffset", "lostRecords", "backlog",
+]
+
+
 def job_restarts(offsets: DataFrame, readings: DataFrame) -> DataFrame:
     """From which offset each job resumes every topic partition, and what is lost already.
 
@@ -76,6 +81,11 @@ def job_restarts(offsets: DataFrame, readings: DataFrame) -> DataFrame:
     (``expired``).  One that is ahead of a later reading has read a topic that
     was made anew since (``ahead``).  Both restart at the oldest record.
     """
+    return restarts_with_reading(offsets, readings).select(*RESTART_COLUMNS)
+
+
+def restarts_with_reading(offsets: DataFrame, readings: DataFrame) -> DataFrame:
+    """``job_restarts`` with ``startOffset`` and ``endOffset`` of the reading that applies."""
     latest = (
         readings.where("0 <= start_offset AND start_offset <= end_offset")
         .groupBy(F.col("topic_name").alias("topicName"), F.col("topic_partition").alias("topicPartition"))
@@ -99,6 +109,7 @@ def job_restarts(offsets: DataFrame, readings: DataFrame) -> DataFrame:
             committed.alias("committedOffset"), "status", restart.alias("restartOffset"),
             lost.cast("bigint").alias("lostRecords"),
             F.when(end.isNotNull(), F.greatest(end - restart, F.lit(0))).cast("bigint").alias("backlog"),
+            start.alias("startOffset"), end.alias("endOffset"),
         )
     )
 

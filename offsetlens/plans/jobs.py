@@ -14,7 +14,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offsetlens.operators import analytics, broker, generate, history, lines, ordinal, parse, repair, summaries, tree
+from offsetlens.functions.paths import job_name
+from offsetlens.operators import analytics, broker, generate, history, lines, ordinal, parse, planning, progress
+from offsetlens.operators import repair, summaries, tree
+from offsetlens.plans import backfill
 from offsetlens.plans import generation as gen_plan
 from offsetlens.plans import tables as table_plan
 from offsetlens.sources import csv as csv_io
@@ -23,6 +26,7 @@ from offsetlens.storage import materialize, run_folder
 from offsetlens.streaming import log_stream
 
 REPORT_COLUMNS = parse.REPORT_COLUMNS
+PUBLISHED_AT = _dt.datetime(2025, 4, 1, tzinfo=_dt.timezone.utc)
 
 
 def _tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +257,14 @@ def offset_progress_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.offset_progress_rate(tables.log_files(spark, data_dir))
 
 
+def _version_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.version_commits(tables.log_files(spark, data_dir))
+
+
+def rewind_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.rewind_episodes(_version_commits(spark, data_dir))
+
+
 def late_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_log_files(tables.log_files(spark, data_dir))
 
@@ -313,6 +325,30 @@ def plan_job_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarts
 
 
+def catch_up_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.catch_up_forecast(_version_commits(spark, data_dir), tables.topic_offsets(spark, data_dir))
+
+
+def balanced_worker_plan(spark: SparkSession, data_dir: str, workers: int = 64) -> DataFrame:
+    """Deal all restarts to workers and write each worker's list of partitions; return the whole plan."""
+    restarts = broker.job_restarts(upsert_partition_offsets(spark, data_dir), tables.topic_offsets(spark, data_dir))
+    plan = materialize(planning.balanced_worker_plan(restarts, workers))
+    lists = plan.drop("backlog").hint("rebalance", "worker")
+    lists.write.partitionBy("worker").json(run_folder(spark, "worker-lists"))
+    return plan
+
+
+def plan_topic_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write what can be deleted of each topic, and the invalid log files, whose jobs may need more; return the plan."""
+    offsets = upsert_partition_offsets(spark, data_dir)
+    restarts = broker.restarts_with_reading(offsets, tables.topic_offsets(spark, data_dir))
+    plan = materialize(planning.topic_purge_plan(restarts))
+    out = run_folder(spark, "topic-purge")
+    planning.purge_documents(plan).write.json(f"{out}/purge-before")
+    quarantine_invalid_logs(spark, data_dir).write.json(f"{out}/invalid-files")
+    return plan
+
+
 def topic_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker.topic_volume_by_day(tables.topic_offsets(spark, data_dir))
 
@@ -362,6 +398,26 @@ def compact_logs_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_plan.read_compacted(spark, table)
 
 
+def backfill_job_reports(
+    spark: SparkSession, data_dir: str, published_at: _dt.datetime = PUBLISHED_AT, jobs: list[str] | None = None
+) -> DataFrame:
+    """Publish the report as of ``published_at``, then renew it for ``jobs``; return the published report.
+
+    Without ``jobs``, those are renewed that had an invalid file at that time.
+    """
+    report = run_folder(spark, "published-report")
+    files = tables.log_files(spark, data_dir)
+    name = job_name(F.col("path")).alias("jobName")
+    then = tree.read_files(tree.tree_as_of(files, published_at))
+    invalid = backfill.publish_jobs(then, then.select(name), report)
+    chosen = invalid.select(name) if jobs is None else spark.createDataFrame([(j,) for j in jobs], "jobName STRING")
+    chosen = materialize(chosen.distinct())
+    theirs = files.withColumn("jobName", name).join(chosen, "jobName", "left_semi").drop("jobName")
+    invalid_now = backfill.publish_jobs(tree.latest_log_tree(theirs), chosen, report)
+    invalid_now.write.json(run_folder(spark, "invalid-files"))
+    return backfill.read_published(spark, report)
+
+
 def repair_broken_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild broken files from their siblings and write the repaired tree; return the repair list."""
     from offsetlens.sources.log_tree import write_log_tree
@@ -448,6 +504,12 @@ def streaming_latest_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_stream.read_latest_offsets(spark, f"{run}/out")
 
 
+def silent_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream-silences")
+    log_stream.run_silent_jobs(_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint")
+    return log_stream.read_silent_jobs(spark, f"{run}/out")
+
+
 def streaming_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "stream-lag")
     log_stream.run_latest_offsets(_stream(spark, data_dir), f"{run}/offsets", f"{run}/offsets-checkpoint")
