@@ -15,7 +15,7 @@ since rows are unique in the order key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offsetlens.storage import checkpoint_root, materialize
@@ -56,10 +56,18 @@ def with_row_index(
     )
 
 
-def zip_by_position(
-    left: DataFrame, right: DataFrame, left_order: list[str], right_order: list[str]
-) -> DataFrame:
-    """Pair the k-th row of ``left`` with the k-th row of ``right``; the longer tail is dropped."""
-    a = with_row_index(left, left_order, "position")
-    b = with_row_index(right, right_order, "position")
-    return a.join(b, "position", "inner")
+def zip_by_position(rows: DataFrame, is_left: Column, order_by: list[str]) -> DataFrame:
+    """Pair the k-th row where ``is_left`` holds with the k-th other row; the longer side's tail is dropped.
+
+    Gives ``position`` from 1 and the rows as structs ``left`` and ``right``.  Both sides are numbered
+    together, left rows first, so ``rows`` is computed once.
+    """
+    sided = rows.withColumn("_right", ~is_left)
+    numbered = with_row_index(sided, ["_right", *order_by], "_index")
+    lefts = numbered.where("NOT _right").count()
+    row = F.struct(*rows.columns)
+    return (
+        numbered.groupBy((F.col("_index") - F.when(F.col("_right"), lefts).otherwise(0)).alias("position"))
+        .agg(F.max(F.when(~F.col("_right"), row)).alias("left"), F.max(F.when(F.col("_right"), row)).alias("right"))
+        .where("left IS NOT NULL AND right IS NOT NULL")
+    )

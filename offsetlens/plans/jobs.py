@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offsetlens.functions.lines import is_commit, is_metadata
 from offsetlens.functions.paths import job_name
 from offsetlens.operators import analytics, broker, generate, history, lines, ordinal, parse, planning, progress
 from offsetlens.operators import repair, summaries, tree
@@ -153,16 +154,15 @@ def dense_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    all_lines = _lines(spark, data_dir)
-    meta = lines.metadata_lines(all_lines).select(
-        F.col("sourcePath").alias("metaPath"), F.col("lineNo").alias("_metaLine"), F.col("value").alias("metaValue")
+    is_left = is_metadata(F.col("value"))
+    paired = ordinal.zip_by_position(
+        _lines(spark, data_dir).where(is_left | is_commit(F.col("value"))), is_left, ["sourcePath", "lineNo"]
     )
-    commit = lines.commit_lines(all_lines).select(
-        F.col("sourcePath").alias("commitPath"), F.col("lineNo").alias("_commitLine"),
-        F.col("value").alias("commitValue"),
+    return paired.select(
+        "position",
+        F.col("left.sourcePath").alias("metaPath"), F.col("left.value").alias("metaValue"),
+        F.col("right.sourcePath").alias("commitPath"), F.col("right.value").alias("commitValue"),
     )
-    pairs = ordinal.zip_by_position(meta, commit, ["metaPath", "_metaLine"], ["commitPath", "_commitLine"])
-    return pairs.select("position", "metaPath", "metaValue", "commitPath", "commitValue")
 
 
 # --- summaries ---------------------------------------------------------------------

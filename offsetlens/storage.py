@@ -79,6 +79,10 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def file_length(spark: SparkSession, path: str) -> int:
+    return int(_fs(spark, path).getFileStatus(_jvm_path(spark, path)).getLen())
+
+
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` onto ``target`` in one step, replacing an older ``target``."""
     jvm = spark.sparkContext._jvm

@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from offsetlens.operators import analytics, ordinal
+from offsetlens.operators.ranges import explode_range
 from offsetlens.plans import jobs
 
 
@@ -27,10 +28,20 @@ def test_row_index_orders_by_utf8_bytes(spark):
 
 
 def test_zip_drops_the_longer_tail(spark):
-    left = spark.createDataFrame([(i, f"l{i}") for i in range(5)], "i INT, l STRING")
-    right = spark.createDataFrame([(i, f"r{i}") for i in range(3)], "j INT, r STRING")
-    got = sorted((r.position, r.l, r.r) for r in ordinal.zip_by_position(left, right, ["i"], ["j"]).collect())
-    assert got == [(1, "l0", "r0"), (2, "l1", "r1"), (3, "l2", "r2")]
+    rows = [(i, f"l{i}") for i in range(5)] + [(i, f"r{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "i INT, name STRING")
+    for is_left in (F.col("name").startswith("l"), F.col("name").startswith("r")):
+        zipped = ordinal.zip_by_position(df, is_left, ["i"]).collect()
+        got = sorted((r.position, *sorted([r.left["name"], r.right["name"]])) for r in zipped)
+        assert got == [(1, "l0", "r0"), (2, "l1", "r1"), (3, "l2", "r2")]
+
+
+def test_ranges_expand_whole_whatever_their_width(spark):
+    df = spark.createDataFrame([("a", 1, 3), ("a", 1, 3), ("b", 5, 5), ("none", 4, 3), ("wide", -7, 40)], "k STRING, lo INT, hi INT")
+    got = explode_range(df, F.col("lo"), F.col("hi"), "value", chunk=10)
+    expected = [("a", 1), ("a", 2), ("a", 3)] * 2 + [("b", 5)] + [("wide", v) for v in range(-7, 41)]
+    assert sorted((r.k, r.value) for r in got.collect()) == sorted(expected)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
 
 
 def _commits(spark, rows):

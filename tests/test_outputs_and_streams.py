@@ -28,6 +28,20 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_single_csv_equals_the_folder_form(spark, tmp_path):
+    # Made-up values with commas, quotes, line breaks and blanks.
+    rows = [("a,b", 'q"x', " sp "), ("line\nbreak", "", "\\"), ("", "", None), ("ü", "'", "#x")]
+    df = spark.createDataFrame(rows, "first STRING, second STRING, third STRING")
+    for quoted in (True, False):
+        csv_io.write_csv(df.coalesce(1), str(tmp_path / f"folder-{quoted}"), quoted)
+        (part,) = (tmp_path / f"folder-{quoted}").glob("part-*")
+        one = tmp_path / f"one-{quoted}.csv"
+        csv_io.write_single_csv(df.coalesce(1), str(one), index=False, empty_quoted=quoted)
+        assert one.read_bytes() == part.read_bytes()
+    csv_io.write_single_csv(df.limit(0), str(one), index=True)
+    assert one.read_bytes() == b",first,second,third\n"
+
+
 def test_single_csv_bytes_of_the_golden_tree(spark, tmp_path):
     # A made-up tree; job2/broken.txt is corrupted on purpose.
     meta = "{'batchWatermarkMs': 0, 'batchTimestampMs': 1626616200136}"
