@@ -8,10 +8,13 @@
    takes to find ``RECALL`` of the neighbours is measured on a fifth of the sample that the
    classifier does not learn from: few where vectors form clusters, most parts where
    they have no structure.
+4. A query that finds fewer than ``k`` neighbours looks into twice as many parts, until it
+   has them all or has seen every part.
 
-Parts are dealt out in blocks of bounded size, and so are a part's queries, so a part with
-a third of all vectors is searched by many tasks.  A block gives at most ``k``
-rows for each query.
+The number of parts grows with the table, so that parts stay equally large and a query's work does
+not grow where vectors form clusters.  Parts are dealt out in blocks of bounded size, and so are a
+part's queries, so a part with a third of all vectors is searched by many tasks.  A block gives at
+most ``k`` rows for each query.
 """
 
 from __future__ import annotations
@@ -24,14 +27,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offsetlens.llm.samples import drawn
 from offsetlens.llm.text_arrays import batches_of
+from offsetlens.storage import materialize
 
-#: Vectors that the partitions are learned from.
-SAMPLE = 6000
-PARTS = 16
+#: Vectors that the partitions are learned from; each part needs some of them.
+SAMPLE, SAMPLE_OF_PART = 6000, 40
+#: Vectors that a part holds, as long as the sample allows so many parts.
+PART = 3000
 RECALL = 0.95
 #: Stored vectors, and queries, that one task compares at a time.
-BLOCK, QUERY_BLOCK = 20_000, 2_000
+BLOCK, QUERY_BLOCK = 20_000, 10_000
 
 
 def neighbour_graph(x: np.ndarray, k: int = 10) -> np.ndarray:
@@ -157,10 +163,12 @@ def _nearest_in_block(k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance.
 
-    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries.
+    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries.  Every query gets ``k``
+    neighbours, or all candidates if there are fewer.  ``recall`` is the share of the true ones to aim
+    for; with 1 every part is searched and the result is exact.
     All rows are candidates but those with the query's own ``vec_id``; ties go to smaller ids.
     Vectors that are null, zero, of another length than most, or that hold nulls or numbers that are
     not finite take no part, nor do rows without ``vec_id``.  Repeated rows count once.  Other columns are not read.
@@ -177,9 +185,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     queries = valid.where(is_query).select("vec_id", "v").dropDuplicates(["vec_id"])
     valid = valid.select("vec_id", "v")
 
-    sample = np.array(valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["v"].tolist(), float)
+    sample = np.array(drawn(valid, SAMPLE, "vec_id").toPandas()["v"].tolist(), float)
     scale = float(np.sqrt((sample**2).sum(axis=1).mean()))
-    parts = min(PARTS, max(1, len(sample) // 300))
+    parts = max(1, min(length["count"] // PART, len(sample) // SAMPLE_OF_PART))
     weights, probes = np.zeros((sample.shape[1] + 1, 1)), 1
     if parts > 1:
         x = sample / scale
@@ -187,13 +195,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
         part = balanced_partition(graph, parts)
         learned = np.arange(len(x)) % 5 != 0
         weights = train_router(x[learned], part[learned], parts)
-        probes = min(parts, probes_needed(x, graph, weights))
+        probes = parts if recall >= 1 else min(parts, probes_needed(x, graph, weights, recall))
 
     stored = _routed(valid, weights, scale, 1)
-    asked = _routed(queries, weights, scale, probes)
+    found = None
+    while True:
+        nearest = materialize(_nearest(_routed(queries, weights, scale, probes), stored, k))
+        complete = nearest.groupBy("query_id").agg(F.count("*").alias("found")).where(F.col("found") >= k)
+        if probes >= parts:
+            return nearest if found is None else found.unionByName(nearest)
+        kept = nearest.join(complete, "query_id", "left_semi")
+        found = kept if found is None else found.unionByName(kept)
+        queries = materialize(queries.join(complete.withColumnRenamed("query_id", "vec_id"), "vec_id", "left_anti"))
+        if queries.isEmpty():
+            return found
+        probes = min(parts, 2 * probes)
+
+
+def _nearest(asked: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of the ``stored`` vectors in the parts that each query is ``asked`` in."""
     sizes = stored.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     asking = asked.groupBy("part").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("query_blocks"))
-    blocks = F.broadcast(spark.createDataFrame(sizes.join(asking, "part").collect(), "part int, blocks int, query_blocks int"))
+    both = sizes.join(asking, "part").collect()  # one row per part
+    blocks = F.broadcast(asked.sparkSession.createDataFrame(both, "part int, blocks int, query_blocks int"))
 
     def dealt(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
         return (

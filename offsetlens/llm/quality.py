@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offsetlens.llm import logistic
+from offsetlens.llm.samples import drawn
 from offsetlens.llm.text_arrays import SPACE, batches_of, runs, words
 from offsetlens.storage import materialize
 
@@ -115,7 +116,7 @@ def quality_scores(
     """
     stats = _statistics(docs, site)
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = known.join(stats.select("doc_id", "x"), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    sample = drawn(known.join(stats.select("doc_id", "x"), "doc_id"), TRAINING_ROWS)
     rows = sample.select("x", "quality").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(len(rows), FEATURES)
     model = logistic.fit(x, rows["quality"].to_numpy(float))

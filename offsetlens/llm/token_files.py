@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offsetlens.llm.samples import drawn
 from offsetlens.llm.segments import segment_tokenizer
 from offsetlens.llm.text_arrays import batches_of, runs
 
@@ -69,7 +70,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int) -> bytes
         for _, raw, _ in _serialised(batches, tokenizer_file, end_id):
             yield batches_of(schema, ids=[r[:SAMPLE_BYTES] for r in raw])
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_SAMPLE).distinct()
+    chosen = drawn(docs.select("doc_id"), DICTIONARY_SAMPLE).distinct()
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     samples = [bytes(r["ids"]) for r in sample.limit(DICTIONARY_SAMPLE).mapInArrow(run, "ids binary").toLocalIterator()]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)

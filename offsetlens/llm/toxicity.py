@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offsetlens.llm import logistic
+from offsetlens.llm.samples import drawn
 from offsetlens.llm.text_arrays import LOWER, batches_of, runs, span_hashes, spans
 from offsetlens.storage import materialize
 
@@ -196,7 +197,7 @@ def toxicity_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     Repeated rows get equal scores; other columns are not read.
     """
     known = training.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    known = drawn(known, TRAINING_ROWS)
     lexicon = gather_lexicon(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
     seen = _votes(docs, lexicon)
 
@@ -205,7 +206,7 @@ def toxicity_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     if len(combinations):
         combinations["posterior"] = label_model(bits, combinations["n"].to_numpy())
     posterior = dict(zip(combinations["votes"], combinations.get("posterior", pd.Series(dtype=float)), strict=True))
-    sample = seen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS).select("votes", "x").toPandas()
+    sample = drawn(seen, TRAINING_ROWS).select("votes", "x").toPandas()
     model = logistic.fit(
         np.array(sample["x"].tolist(), float).reshape(len(sample), FEATURES),
         sample["votes"].map(posterior).to_numpy(float),

@@ -14,7 +14,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from offsetlens.llm import decontamination, line_dedup, near_duplicates, neighbours, piece_sampling
-from offsetlens.llm import quality, sharding, token_counts, token_files, toxicity
+from offsetlens.llm import quality, samples, sharding, token_counts, token_files, toxicity
 from pyspark.sql import functions as F
 
 COLUMNS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG, bands STRING, given_up INT"
@@ -223,6 +223,35 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("recall", [0.5, 1])
+def test_every_query_gets_all_its_neighbours(spark, monkeypatch, recall):
+    """Most vectors are equal, and a few queries lie apart, in parts that hold almost nothing else."""
+    monkeypatch.setattr(neighbours, "PART", 300)
+    rng = np.random.default_rng(8)
+    x = np.concatenate([np.ones((2994, 8)), 50 * rng.normal(size=(6, 8))])
+    table = spark.createDataFrame([(i, v, "x", 0) for i, v in enumerate(x.tolist())], "vec_id INT, embedding ARRAY<DOUBLE>, v STRING, part INT")
+    got = defaultdict(list)
+    for r in neighbours.nearest_neighbours(table, F.col("vec_id") >= 2990, recall=recall).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["rank"], r["vec_id"]))
+    assert set(got) == set(range(2990, 3000))
+    for q, found in got.items():
+        distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        nearest = np.lexsort((np.arange(3000), distance))[:10].tolist()
+        assert [r for r, _ in found] == list(range(1, 11))
+        assert recall < 1 or [i for _, i in found] == nearest
+    few = neighbours.nearest_neighbours(table.where("vec_id > 2995"), F.col("vec_id") == 2999)
+    assert sorted(r["vec_id"] for r in few.collect()) == [2996, 2997, 2998]
+
+
+def test_samples_take_few_rows_from_all_tasks_together(spark):
+    rows = spark.range(100_000).withColumnRenamed("id", "doc_id").repartition(50)
+    sample = {r["doc_id"] for r in samples.drawn(rows, 500).collect()}
+    assert sample == {r["doc_id"] for r in rows.orderBy(F.xxhash64("doc_id")).limit(500).collect()}
+    assert samples.drawn(rows.limit(30), 500).count() == 30 and samples.drawn(rows.limit(0), 5).count() == 0
+    assert "xxhash64" in samples.drawn(rows, 500)._jdf.queryExecution().optimizedPlan().toString().split("Filter")[1]
+
+
 def test_scores_agree_with_held_out_labels(spark, sf001, empty):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
