@@ -10,6 +10,8 @@ the partition's size asks for: of an item whose share ``threshold`` lies in a
 document, at most ``(1 - threshold) * size`` shingles are missing, so with one
 minimum more than that, at least one is in the document.  The search thus
 loses no item; documents that hold a minimum are compared with the item's full set.
+An item with fewer words than a shingle is a single shingle of just its words, and documents
+are searched for sequences of that length too.
 
 Documents are only scanned, never shuffled.  Items go to all tasks in blocks
 of at most ``BLOCK_SHINGLES`` shingles (about 50 MB), one scan per block, so
@@ -26,13 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offsetlens.llm.text_arrays import batches_of, runs, shingles, words
+from offsetlens.storage import materialize
 
 BLOCK_SHINGLES = 3_000_000
 _FILTER_BITS = 22
 
 
-class ItemBlock:
-    """Shingle sets of some items with their minima, and a filter that most other shingles fail."""
+class SizedItems:
+    """Sets of equally long shingles with their minima, and a filter that most other shingles fail."""
 
     def __init__(self, items: list[tuple[int, bytes]], threshold: float):
         self.ids = [i for i, _ in items]
@@ -65,25 +68,44 @@ class ItemBlock:
         return found
 
 
+class ItemBlock:
+    """Some items, by the number of words in their shingles."""
+
+    def __init__(self, items: list[tuple[int, int, bytes]], threshold: float):
+        sizes = {size for _, size, _ in items}
+        self.items = {n: SizedItems([(i, s) for i, size, s in items if size == n], threshold) for n in sizes}
+
+    def search(self, hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Row, item id, shared and all shingles of each item contained in the rows' words."""
+        return sorted(
+            (row, items.ids[item], shared, len(items.sets[item]))
+            for size, items in self.items.items()
+            for row, item, shared in items.search(*shingles(hashes, first, size))
+        )
+
+
 def _item_blocks(items: DataFrame, shingle_words: int, threshold: float) -> Iterator[ItemBlock]:
     """The items in blocks of bounded size, read one partition at a time."""
-    schema = pa.schema([("item_id", pa.int64()), ("shingles", pa.binary())])
+    schema = pa.schema([("item_id", pa.int64()), ("size", pa.int32()), ("shingles", pa.binary())])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in runs(batches):
             hashes, first = words(data, offsets)
-            values, bounds = shingles(hashes, first, shingle_words)
-            long = np.flatnonzero(np.diff(first) >= shingle_words)
-            yield batches_of(
-                schema,
-                item_id=rows.column("item_id").cast(pa.int64()).take(pa.array(long)),
-                shingles=[np.unique(values[bounds[i] : bounds[i + 1]]).tobytes() for i in long],
-            )
+            sizes = np.minimum(np.diff(first), shingle_words)
+            for size in np.unique(sizes[sizes > 0]):
+                values, bounds = shingles(hashes, first, int(size))
+                these = np.flatnonzero(sizes == size)
+                yield batches_of(
+                    schema,
+                    item_id=rows.column("item_id").cast(pa.int64()).take(pa.array(these)),
+                    size=[size] * len(these),
+                    shingles=[np.unique(values[bounds[i] : bounds[i + 1]]).tobytes() for i in these],
+                )
 
     block, size = [], 0
     known = items.where("item_id IS NOT NULL").select("item_id", "text")
-    for row in known.mapInArrow(sets, "item_id long, shingles binary").toLocalIterator():
-        block.append((row["item_id"], bytes(row["shingles"])))
+    for row in known.mapInArrow(sets, "item_id long, size int, shingles binary").toLocalIterator():
+        block.append((row["item_id"], row["size"], bytes(row["shingles"])))
         size += len(row["shingles"]) // 8
         if size >= BLOCK_SHINGLES:
             yield ItemBlock(block, threshold)
@@ -99,8 +121,9 @@ def contained_items(
 
     One row for each document row and item of which it holds at least the share
     ``threshold``.  Words are lower-cased (A-Z) and separated by white space.
-    Items with fewer words than a shingle are too short to tell and are never found, nor are null or empty
-    texts and items without ``item_id``.  Repeated rows give repeated results.
+    Of an item with fewer words than a shingle, the document must hold all words in a row; leave out items
+    that are too short to tell.  Items without words or ``item_id`` are never found, nor are any in null
+    or empty texts.  Repeated rows give repeated results.
     Other columns are not read.
     """
     schema = pa.schema(
@@ -113,14 +136,14 @@ def contained_items(
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for rows, data, offsets in runs(batches):
-                hits = sent.value.search(*shingles(*words(data, offsets), shingle_words))
+                hits = sent.value.search(*words(data, offsets))
                 if hits:
                     yield batches_of(
                         schema,
-                        doc_id=rows.column("doc_id").cast(pa.int64()).take(pa.array([r for r, _, _ in hits])),
-                        item_id=[sent.value.ids[i] for _, i, _ in hits],
-                        n_shared=[n for _, _, n in hits],
-                        n_shingles=[len(sent.value.sets[i]) for _, i, _ in hits],
+                        doc_id=rows.column("doc_id").cast(pa.int64()).take(pa.array([hit[0] for hit in hits])),
+                        item_id=[hit[1] for hit in hits],
+                        n_shared=[hit[2] for hit in hits],
+                        n_shingles=[hit[3] for hit in hits],
                     )
 
         found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, columns))
@@ -130,14 +153,20 @@ def contained_items(
 def without_contained_items(
     docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The rows of ``docs`` that hold none of the items, with all their columns."""
-    for block in _item_blocks(items, shingle_words, threshold):
+    """The rows of ``docs`` that hold none of the items, with all their columns.
+
+    Each block of items after the first starts from rows written between them, so a task
+    never holds more than one.
+    """
+    for i, block in enumerate(_item_blocks(items, shingle_words, threshold)):
+        if i:
+            docs = materialize(docs)
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for rows, data, offsets in runs(batches):
                 clean = np.ones(rows.num_rows, bool)
-                clean[[r for r, _, _ in sent.value.search(*shingles(*words(data, offsets), shingle_words))]] = False
+                clean[[hit[0] for hit in sent.value.search(*words(data, offsets))]] = False
                 yield rows.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)

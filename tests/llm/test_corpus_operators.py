@@ -110,17 +110,20 @@ def test_repeated_lines_stay_in_the_last_document_only(docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
-def test_items_are_found_wherever_most_of_them_is_contained(spark, docs, empty):
+@pytest.mark.parametrize("block", [10, 3_000_000])
+def test_items_are_found_wherever_most_of_them_is_contained(spark, docs, empty, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", block)
     long = _texts()[-1].split(" ")
-    items = [(0, " ".join(long[5000:5040])), (1, " ".join([*long[100:130], "x", "y"])), (2, " ".join(f"n{i}" for i in range(30))), (3, "w1 w2"), (4, None)]
+    items = [(0, " ".join(long[5000:5040])), (1, " ".join([*long[100:130], "x", "y"])), (2, " ".join(f"n{i}" for i in range(30))), (3, " ".join(long[7:9]).upper()), (4, None), (5, "b c"), (6, "12")]
     table = spark.createDataFrame(items, "item_id LONG, text STRING")
     want = {
         (i, k) for i, t in enumerate(_texts()) for k, q in items
-        if len((q or "").split(" ")) >= 5 and len(_shingles(t, 5) & _shingles(q, 5)) >= 0.8 * len(_shingles(q, 5))
+        for size in [min(5, len((q or "").split()))]
+        if q and len(_shingles(t, size) & _shingles(q, size)) >= 0.8 * len(_shingles(q, size))
     }
-    assert {(len(_texts()) - 1, 0), (len(_texts()) - 1, 1)} <= want
+    assert {(len(_texts()) - 1, 0), (len(_texts()) - 1, 1), (len(_texts()) - 1, 3), (5, 5), (6, 6)} <= want
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.contained_items(docs, table).collect()} == want
-    assert decontamination.without_contained_items(docs, table).count() == docs.count() - 1
+    assert decontamination.without_contained_items(docs, table).count() == docs.count() - len({i for i, _ in want})
     assert decontamination.contained_items(empty, table).count() == 0
     assert decontamination.without_contained_items(docs, table.limit(0)).count() == docs.count()
 
