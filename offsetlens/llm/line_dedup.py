@@ -28,7 +28,9 @@ def _key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(_SPACE)), _UPPER, _UPPER.lower())
 
 
-def without_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, min_length: int = 20, min_documents: int = 3, counts: bool = True
+) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     A line is repeated when its key has at least ``min_length`` characters and
@@ -36,7 +38,7 @@ def without_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents:
     line and comes back as an empty text.  Rows that repeat a ``doc_id`` count as
     one document.  Rows without ``doc_id`` keep all their lines and do not
     count.  Columns of ``docs`` named ``n_lines`` or ``n_dropped`` are replaced,
-    all others are kept.
+    all others are kept; without ``counts`` neither is added and all are kept.
     """
     keys = F.array_distinct(
         F.transform(
@@ -67,11 +69,10 @@ def without_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents:
         )
     )
     kept_lines = free_name(docs, "kept_lines")
-    return (
-        docs.join(losses, "doc_id", "left")
-        .withColumn(kept_lines, kept)
-        .withColumn("n_lines", F.size(_lines("text")).cast("long"))
-        .withColumn("n_dropped", F.col("n_lines") - F.size(kept_lines))
-        .withColumn("text", F.array_join(kept_lines, "\n"))
-        .select(*docs.columns, *(c for c in ("n_lines", "n_dropped") if c not in docs.columns))
-    )
+    shorter = docs.join(losses, "doc_id", "left").withColumn(kept_lines, kept)
+    columns = list(docs.columns)
+    if counts:
+        shorter = shorter.withColumn("n_lines", F.size(_lines("text")).cast("long"))
+        shorter = shorter.withColumn("n_dropped", F.col("n_lines") - F.size(kept_lines))
+        columns += [c for c in ("n_lines", "n_dropped") if c not in columns]
+    return shorter.withColumn("text", F.array_join(kept_lines, "\n")).select(*columns)
