@@ -21,7 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that others repeat; ``n_chars`` follows the new text."""
-    shorter = line_dedup.without_repeated_lines(docs)
+    shorter = line_dedup.without_repeated_lines(docs, counts=False)
     if "n_chars" in docs.columns:
         shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return shorter.select(docs.columns)
