@@ -1,10 +1,8 @@
-"""Token counts from the counts of text segments.
+"""Token counts from a tokenizer compiled into transducers.
 
-A segment begins where the tokenizer always cuts, so a text has as many tokens as its
-segments together.  The tokenizer counts each different segment once per worker, and one
-running sum over the segments of many texts gives the count of each text.
-
-Texts are read once and never shuffled.
+``token_transducer`` says how they are built.  A task joins the bytes of many texts, cuts them into
+equal chunks wherever those end, and composes the chunks' state maps.  So one very long text is
+no slower than many short ones.  Texts are read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -16,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offsetlens.llm.segments import segment_tokenizer
 from offsetlens.llm.text_arrays import batches_of, runs
+from offsetlens.llm.token_transducer import token_transducer
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -31,15 +29,13 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = segment_tokenizer(tokenizer_file)
+        transducer = token_transducer(tokenizer_file)
         for rows, data, offsets in runs(batches):
-            transitions, first = transducer.transitions(data, offsets)
-            emitted = np.concatenate([[0], np.cumsum(transducer.counts[transitions])])
             yield batches_of(
                 schema,
                 doc_id=rows.column("doc_id").cast(pa.int64()),
                 n_bytes=np.diff(offsets),
-                n_tokens=np.diff(emitted[first]),
+                n_tokens=transducer.counts(data, offsets),
             )
 
     counts = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
