@@ -159,3 +159,32 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
     )
     placed = blocks.join(F.broadcast(before), "part").withColumn("start", F.col("before") + F.col("tokens_before"))
     return placed.select("start", "width", "doc_ids", "offsets", "counts", "payload").mapInArrow(run, columns)
+
+
+def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> DataFrame:
+    """``doc_id`` and token ids (``ids``, with the end id) of the given documents; unknown ones have no row, repeated ones several.
+
+    The index says which blocks hold them, and the scan is filtered by these blocks' numbers.  Only the
+    documents' own bytes are decompressed.  ``doc_ids`` is a short list, kept on the driver.
+    """
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    dictionary = bytes(spark.read.parquet(f"{folder}/dictionary").first()["content"])
+    wanted = set(doc_ids)
+    held = F.exists("doc_ids", lambda x: x.isin(*wanted)) if wanted else F.lit(False)
+    places = blocks.where(held).groupBy("part").agg(F.collect_list("block").alias("blocks")).collect()
+    here = F.lit(False)
+    for part, numbers in places:
+        here |= (F.col("part") == part) & F.col("block").isin(numbers)
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int64()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        reader = zstandard.ZstdDecompressor(dict_data=shared)
+        for batch in batches:
+            for row in batch.to_pylist():
+                spans = zip(row["doc_ids"], [0, *row["offsets"]], row["offsets"], strict=False)
+                found = [(doc_id, row["payload"][a:b]) for doc_id, a, b in spans if doc_id in wanted]
+                ids = [np.frombuffer(reader.decompress(frame), f"<u{row['width']}").astype(np.int64) for _, frame in found]
+                yield batches_of(schema, doc_id=[doc_id for doc_id, _ in found], ids=ids)
+
+    return blocks.where(here).select("width", "doc_ids", "offsets", "payload").mapInArrow(run, "doc_id long, ids array<long>")

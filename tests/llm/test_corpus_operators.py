@@ -145,6 +145,19 @@ def test_token_counts_and_files_equal_the_tokenizer(spark, docs, empty, tmp_path
     assert token_files.read_token_files(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_single_documents_are_read_through_the_index(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", 500)  # several blocks a part
+    tokenizer, texts, folder = Tokenizer.from_file(TOKENIZER), _texts(), str(tmp_path / "files")
+    repeated = docs.where("doc_id IS NOT NULL").unionByName(docs.where("doc_id = 9"))
+    token_files.write_token_files(repeated, folder, TOKENIZER, end_id=2)
+    assert spark.read.parquet(f"{folder}/blocks").count() > 8
+    found = token_files.read_documents(spark, folder, [0, 9, 20, len(texts) - 1, 10**9])
+    want = [(i, [*tokenizer.encode(texts[i] or "", add_special_tokens=False).ids, 2]) for i in (0, 9, 9, 20, len(texts) - 1)]
+    assert sorted((r["doc_id"], r["ids"]) for r in found.collect()) == want
+    assert "PushedFilters: [Or" in found._jdf.queryExecution().toString()
+    assert token_files.read_documents(spark, folder, []).count() == 0
+
+
 def test_sampled_pieces_are_reproducible_and_lossless(docs, empty):
     encode = lambda d, seed=0: {r["doc_id"]: r["pieces"] for r in piece_sampling.with_sampled_pieces(d, PIECES, seed).collect()}
     pieces = encode(docs)
