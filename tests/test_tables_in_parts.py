@@ -35,6 +35,7 @@ def stored(spark, tmp_path_factory) -> tuple[str, str]:
 
 @pytest.mark.parametrize("name", [
     "incremental_offset_report",
+    "silent_jobs",
 ])
 def test_tables_in_parts_are_streamed(spark, stored, name):
     one, parts = (normalized(getattr(jobs, name)(spark, folder).collect()) for folder in stored)
