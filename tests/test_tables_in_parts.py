@@ -38,6 +38,7 @@ def stored(spark, tmp_path_factory) -> tuple[str, str]:
     "silent_jobs",
     "streaming_commit_ingest",
     "streaming_consumer_lag",
+    "streaming_dedup_log_files",
 ])
 def test_tables_in_parts_are_streamed(spark, stored, name):
     one, parts = (normalized(getattr(jobs, name)(spark, folder).collect()) for folder in stored)
