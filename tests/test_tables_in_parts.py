@@ -41,6 +41,7 @@ def stored(spark, tmp_path_factory) -> tuple[str, str]:
     "streaming_dedup_log_files",
     "streaming_hourly_commit_counts",
     "streaming_latest_offsets",
+    "streaming_late_file_alerts",
 ])
 def test_tables_in_parts_are_streamed(spark, stored, name):
     one, parts = (normalized(getattr(jobs, name)(spark, folder).collect()) for folder in stored)
