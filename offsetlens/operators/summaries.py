@@ -17,6 +17,7 @@ from offsetlens.functions.paths import dir_part
 from offsetlens.functions.times import utc_date
 from offsetlens.operators.ranges import explode_range
 from offsetlens.operators.tree import read_files
+from offsetlens.storage import materialize
 
 
 def job_last_commit(commits: DataFrame) -> DataFrame:
@@ -272,7 +273,8 @@ def job_topic_churn(commits: DataFrame) -> DataFrame:
     ``commits`` holds those of all file versions.
     """
     day = F.to_date(epoch_ms_to_timestamp(F.col("batchTimestampMs")))
-    topics = commits.select("jobName", "topicName", day.alias("date")).distinct()
+    # Used twice below; without this the logs would be parsed for each use.
+    topics = materialize(commits.select("jobName", "topicName", day.alias("date")).distinct())
     in_order = Window.partitionBy("jobName").orderBy("date")
     dates = topics.select("jobName", "date").distinct().select(
         "jobName", "date", F.lag("date").over(in_order).alias("before"), F.lead("date").over(in_order).alias("after")
