@@ -241,6 +241,7 @@ def partition_offset_lag(commits: DataFrame) -> DataFrame:
         F.max("currentOffset").alias("currentOffset"),
         F.max("batchTimestampMs").alias("batchTimestampMs"),
     )
+    per_job = materialize(per_job)  # used twice; the logs are parsed once
     frontier = per_job.groupBy("topicName", "topicPartition").agg(F.max("currentOffset").alias("frontierOffset"))
     return per_job.join(frontier, ["topicName", "topicPartition"]).select(
         "jobName", "topicName", "topicPartition", "currentOffset", "batchTimestampMs", "frontierOffset",

@@ -11,6 +11,7 @@ COMMITS = "jobName STRING, topicName STRING, topicPartition INT, currentOffset B
 
 @pytest.mark.parametrize("report, rows", [
     (summaries.job_topic_churn, 2),
+    (summaries.partition_offset_lag, 2),
 ])
 def test_commits_are_not_read_again(spark, tmp_path, report, rows):
     commits = [("j", "t", 1, 5, 0), ("j", "u", 1, 7, 86_400_000)]
