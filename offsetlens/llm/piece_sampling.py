@@ -34,23 +34,36 @@ _SPACE_MARK = "▁"
 _BYTE_WEIGHT = -40.0
 
 
+def _model(path: str) -> sentencepiece.SentencePieceProcessor:
+    with open(path, "rb") as file:
+        return sentencepiece.SentencePieceProcessor(model_proto=file.read())
+
+
+def _piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """The bytes that each piece of the model stands for."""
+    found = []
+    for i in range(model.vocab_size()):
+        text = model.id_to_piece(i)
+        if model.is_byte(i):
+            found.append(bytes([int(text[3:5], 16)]))
+        elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
+            found.append(b"")
+        else:
+            found.append(text.replace(_SPACE_MARK, " ").encode("utf-8"))
+    return found
+
+
+def decode_pieces(bytes_of: list[bytes], pieces: list[int]) -> str:
+    return b"".join(map(bytes_of.__getitem__, pieces))[1:].decode("utf-8")
+
+
 class PieceLattice:
     """The pieces of a model as a trie over bytes, with their weights."""
 
     def __init__(self, path: str, sharpness: float):
-        with open(path, "rb") as file:
-            model = sentencepiece.SentencePieceProcessor(model_proto=file.read())
-        self.bytes_of: list[bytes] = []
-        pieces = {}
-        for i in range(model.vocab_size()):
-            text = model.id_to_piece(i)
-            if model.is_byte(i):
-                self.bytes_of.append(bytes([int(text[3:5], 16)]))
-            elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
-                self.bytes_of.append(b"")
-            else:
-                self.bytes_of.append(text.replace(_SPACE_MARK, " ").encode("utf-8"))
-                pieces[self.bytes_of[-1]] = i
+        model = _model(path)
+        self.bytes_of = _piece_bytes(model)
+        pieces = {x: i for i, x in enumerate(self.bytes_of) if x and not model.is_byte(i)}
         self.byte_piece = np.zeros(256, np.int64)
         for i in range(model.vocab_size()):
             if model.is_byte(i):
@@ -151,7 +164,7 @@ class PieceLattice:
         return taken[at], np.searchsorted(at, offsets)
 
     def decode(self, pieces: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, pieces))[1:].decode("utf-8")
+        return decode_pieces(self.bytes_of, pieces)
 
 
 @lru_cache(maxsize=2)
@@ -160,6 +173,12 @@ def piece_lattice(path: str, sharpness: float = 1.0) -> PieceLattice:
     return PieceLattice(path, sharpness)
 
 
+@lru_cache(maxsize=2)
+def piece_bytes(path: str) -> list[bytes]:
+    """What decoding needs of a model, once per worker process: much less than a lattice."""
+    return _piece_bytes(_model(path))
+
+
 def with_sampled_pieces(
     docs: DataFrame, model_file: str, seed: int = 0, sharpness: float = 1.0, name: str = "pieces"
 ) -> DataFrame:
@@ -189,9 +208,9 @@ def with_decoded_text(docs: DataFrame, model_file: str, pieces: str = "pieces",
     schema = T.StructType([*rest.schema, T.StructField(name, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = piece_lattice(model_file)
+        bytes_of = piece_bytes(model_file)
         for rows in batches:
-            texts = pa.array([lattice.decode(p.tolist()) if p is not None else "" for p in _lists(rows.column(pieces))], pa.string())
+            texts = pa.array([decode_pieces(bytes_of, p.tolist()) if p is not None else "" for p in _lists(rows.column(pieces))], pa.string())
             yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, name])
 
     return rest.mapInArrow(run, schema)
