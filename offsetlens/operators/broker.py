@@ -41,16 +41,14 @@ def broker_lag_at_commit(commits: DataFrame, readings: DataFrame) -> DataFrame:
         _whole_ms(F.col("measured_at")).alias("ms"),
         reading.alias("reading"),
     )
-    committed = commits.select(
+    # Used twice below, like the readings; those are cheap to read again, but these are parsed from logs.
+    committed = materialize(commits.select(
         F.col("topicName").alias("topic"),
         F.col("topicPartition").cast("bigint").alias("partition"),
         F.col("batchTimestampMs").alias("ms"),
         F.struct(*commit_columns).alias("commit"),
-    )
-    events = materialize(
-        answered.unionByName(committed, allowMissingColumns=True)
-        .withColumn("slice", F.shiftright("ms", SLICE_BITS))
-    )
+    ))
+    events = answered.unionByName(committed, allowMissingColumns=True).withColumn("slice", F.shiftright("ms", SLICE_BITS))
     key = ["topic", "partition", "slice"]
     earlier = Window.partitionBy("topic", "partition").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = events.groupBy(*key).agg(F.max("reading").alias("newest")).select(

@@ -58,15 +58,20 @@ def rewind_episodes(commits: DataFrame) -> DataFrame:
 
 
 def _growth(points: DataFrame, key: list[str], time: str, value: str, per_second: int) -> DataFrame:
-    """Per ``key``: the ``rate`` at which ``value`` grew, over the steps in which it did not fall."""
+    """Per ``key``: the ``rate`` at which ``value`` grew, over the steps in which it did not fall.
+
+    With it come the number of ``points``, the latest ``time`` and the ``value`` there.
+    """
     in_order = Window.partitionBy(*key).orderBy(time)
     change, passed = F.col(value) - F.lag(value).over(in_order), F.col(time) - F.lag(time).over(in_order)
-    steps = points.select(*key, change.alias("change"), passed.alias("passed"))
+    steps = points.select(*key, time, value, change.alias("change"), passed.alias("passed"))
     grown = F.col("change") >= 0
     seconds = F.sum(F.when(grown, F.col("passed"))) / F.lit(float(per_second))
     return steps.groupBy(*key).agg(
         (F.sum(F.when(grown, F.col("change").cast("decimal(38,0)"))).cast("double") / seconds).alias("rate"),
         F.count("*").alias("points"),
+        F.max_by(value, time).alias(value),
+        F.max(time).alias(time),
     )
 
 
@@ -78,10 +83,9 @@ def catch_up_forecast(commits: DataFrame, readings: DataFrame) -> DataFrame:
     last broker reading before it and what was written since at the partition's usual rate.
     Only partitions with at least two batch times have a row.
     """
-    points = materialize(offset_points(commits))
-    speeds = _growth(points, POSITION, "batchTimestampMs", "currentOffset", 1000).where("points > 1")
-    newest = points.groupBy(*POSITION).agg(F.max(F.struct("batchTimestampMs", "currentOffset")).alias("newest"))
-    latest = newest.select(F.lit(None).cast("string").alias("sourcePath"), *POSITION, "newest.*")
+    speeds = _growth(offset_points(commits), POSITION, "batchTimestampMs", "currentOffset", 1000)
+    speeds = materialize(speeds.where("points > 1"))  # used twice; the logs are parsed once
+    latest = speeds.select(F.lit(None).cast("string").alias("sourcePath"), *POSITION, "batchTimestampMs", "currentOffset")
     partition = ["topic_name", "topic_partition"]
     answered = (
         readings.where("end_offset >= 0")
@@ -100,7 +104,7 @@ def catch_up_forecast(commits: DataFrame, readings: DataFrame) -> DataFrame:
     left = F.when(F.col("status") == "catching_up", lag / (read - write)).when(F.col("status") == "caught_up", 0.0)
     return (
         broker_lag_at_commit(latest, readings).drop("lag")
-        .join(speeds.withColumnRenamed("rate", "readRate"), POSITION)
+        .join(speeds.select(*POSITION, F.col("rate").alias("readRate")), POSITION)
         .withColumn("_partition", F.col("topicPartition").cast("bigint"))
         .join(growth, ["topicName", "_partition"], "left")
         .withColumn("lag", F.col("endOffset") + write * since - F.col("currentOffset"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
+from pyspark.sql import functions as F
 
-from offsetlens.operators import summaries
+from offsetlens.functions.metadata import parse_metadata
+from offsetlens.operators import progress, summaries
+from offsetlens.sources.tables import TOPIC_OFFSETS_SCHEMA
 
 COMMITS = "jobName STRING, topicName STRING, topicPartition INT, currentOffset BIGINT, batchTimestampMs BIGINT"
 
@@ -19,3 +24,19 @@ def test_commits_are_not_read_again(spark, tmp_path, report, rows):
     result = report(spark.read.parquet(str(tmp_path / "commits")))
     assert result.inputFiles() == []
     assert result.count() == rows
+
+
+def test_the_json_of_a_metadata_line_is_read_once(spark):
+    lines = spark.createDataFrame([("{'batchWatermarkMs': 0, 'batchTimestampMs': 5}",), ("{'a': 1} {",), (None,)], "line STRING")
+    parsed = lines.select(parse_metadata(F.col("line")).alias("meta"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [tuple(r["meta"]) for r in parsed.collect()] == [(0, 5), (None, None), (None, None)]
+
+
+def test_a_forecast_keeps_one_row_per_partition(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(progress, "materialize", lambda df: kept.append(df.count()) or df)
+    commits = spark.createDataFrame([("j", "t", 1, 5 * i, 1000 * i) for i in range(9)], COMMITS)
+    readings = spark.createDataFrame([(1, datetime(1970, 1, 1, tzinfo=timezone.utc), "t", 1, 0, 90)], TOPIC_OFFSETS_SCHEMA)
+    (row,) = progress.catch_up_forecast(commits, readings).collect()
+    assert kept == [1] and (row["batchTimestampMs"], row["readRate"]) == (8000, 5.0)
