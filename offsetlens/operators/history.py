@@ -32,6 +32,13 @@ def version_commits(log_files: DataFrame) -> DataFrame:
     return commits_from_analysis(analysis, "drop", keep=["path", "modification_time"])
 
 
+def analyze_versions(log_files: DataFrame) -> DataFrame:
+    """``analyze_files`` of every version, with its modification_time and whether it ``isLatest`` of its path."""
+    in_order = Window.partitionBy("path").orderBy("modification_time")
+    versions = read_files(versions_by_path(log_files)).withColumn("isLatest", F.lead(F.lit(1)).over(in_order).isNull())
+    return analyze_files(versions, keep=["modification_time", "isLatest"])
+
+
 def duplicate_log_files(log_files: DataFrame) -> DataFrame:
     """Groups of identical deliveries with more than one row: path, time, copies.
 
@@ -214,7 +221,12 @@ PARTITION_KEY = ["jobName", "topicName", "topicPartition"]
 
 def partition_offset_entries(log_files: DataFrame) -> DataFrame:
     """Distinct commit entries (key, path, modification_time, offset, batch time) of valid versions."""
-    return version_commits(log_files).select(
+    return distinct_entries(version_commits(log_files))
+
+
+def distinct_entries(commits: DataFrame) -> DataFrame:
+    """The entries of ``partition_offset_entries`` among the ``commits`` of file versions."""
+    return commits.select(
         *PARTITION_KEY, "path", "modification_time", "currentOffset", "batchTimestampMs"
     ).distinct()
 

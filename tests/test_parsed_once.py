@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from offsetlens.functions.metadata import parse_metadata
-from offsetlens.operators import progress, summaries
-from offsetlens.sources.tables import TOPIC_OFFSETS_SCHEMA
+from offsetlens.operators import history, parse, progress, summaries
+from offsetlens.plans import jobs
+from offsetlens.sources.tables import LOG_FILES_SCHEMA, TOPIC_OFFSETS_SCHEMA
 
 COMMITS = "jobName STRING, topicName STRING, topicPartition INT, currentOffset BIGINT, batchTimestampMs BIGINT"
 
@@ -40,3 +42,23 @@ def test_a_forecast_keeps_one_row_per_partition(spark, monkeypatch):
     readings = spark.createDataFrame([(1, datetime(1970, 1, 1, tzinfo=timezone.utc), "t", 1, 0, 90)], TOPIC_OFFSETS_SCHEMA)
     (row,) = progress.catch_up_forecast(commits, readings).collect()
     assert kept == [1] and (row["batchTimestampMs"], row["readRate"]) == (8000, 5.0)
+
+
+def test_a_purge_plan_parses_each_version_once(spark, tmp_path, monkeypatch):
+    """Made-up logs; an offset of "n/a" is corrupted on purpose."""
+    files = []
+    for path, hour, offset in [("a/x.txt", 1, "5"), ("a/x.txt", 2, "n/a"), ("b/x.txt", 1, "n/a"), ("b/x.txt", 2, "7")]:
+        text = f"v1\n{{'batchWatermarkMs': 0, 'batchTimestampMs': {hour}}}\n\"t\": {{\"0\" : \"{offset}\"}}\n"
+        files.append((path, datetime(2025, 3, 1, hour, tzinfo=timezone.utc), len(text), text))
+    spark.createDataFrame(files, LOG_FILES_SCHEMA).write.parquet(str(tmp_path / "log_files.parquet"))
+    readings = [(1, datetime(2025, 3, 1, tzinfo=timezone.utc), "t", 0, 1, 90)]
+    spark.createDataFrame(readings, TOPIC_OFFSETS_SCHEMA).write.parquet(str(tmp_path / "topic_offsets.parquet"))
+    parses, analyze = [], parse.analyze_files
+    for module in (history, parse):
+        monkeypatch.setattr(module, "analyze_files", lambda *a, **k: parses.append(1) or analyze(*a, **k))
+    monkeypatch.setattr(jobs, "run_folder", lambda _, name: str(tmp_path / "out" / name))
+    plan = jobs.plan_topic_purge(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in plan] == [("t", 0, 2, 5, "a", 4)]
+    invalid = [json.loads(r[0]) for r in spark.read.text(str(tmp_path / "out" / "topic-purge" / "invalid-files")).collect()]
+    assert invalid == [{"path": "a/x.txt", "reason": "commit_parse"}]
+    assert len(parses) == 1
