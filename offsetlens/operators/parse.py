@@ -130,25 +130,28 @@ def _valid_commit_lines(on_error: str) -> Column:
 
 
 def commits_from_analysis(
-    analysis: DataFrame, on_error: str = "drop", keep: list[str] | None = None
+    analysis: DataFrame, on_error: str = "drop", keep: list[str] | None = None, every_file: bool = False
 ) -> DataFrame:
     """Commit rows of the valid files, one per entry (``keep`` columns first, e.g. ``path``).
 
+    With ``every_file``, a file without commit rows has one row with a null topic, partition and offset.
+
     The validity test gates the generator's input instead of a separate
     filter, so the optimizer never evaluates the file checks twice.  Lines
     reaching the generators are valid, so topics and entries are cut out with
     plain string functions.
     """
     keep = keep or []
+    explode = F.explode_outer if every_file else F.explode
     meta_cols = ["jobName", "batchWatermarkMs", "batchTimestampMs"]
     lines = analysis.select(
-        *keep, *meta_cols, F.explode(_valid_commit_lines(on_error)).alias("_line")
+        *keep, *meta_cols, explode(_valid_commit_lines(on_error)).alias("_line")
     ).select(*keep, *meta_cols, "_line", valid_line_topic(F.col("_line")).alias("topicName"))
     entries = lines.select(
         *keep,
         *meta_cols,
         "topicName",
-        F.explode(valid_line_entries(F.col("_line"), F.col("topicName"))).alias("_entry"),
+        explode(valid_line_entries(F.col("_line"), F.col("topicName"))).alias("_entry"),
     )
     return entries.select(
         *keep,

@@ -12,6 +12,7 @@ from offsetlens.functions.metadata import parse_metadata
 from offsetlens.operators import history, parse, progress, summaries
 from offsetlens.plans import jobs
 from offsetlens.sources.tables import LOG_FILES_SCHEMA, TOPIC_OFFSETS_SCHEMA
+from offsetlens.streaming import log_stream
 
 COMMITS = "jobName STRING, topicName STRING, topicPartition INT, currentOffset BIGINT, batchTimestampMs BIGINT"
 
@@ -62,3 +63,22 @@ def test_a_purge_plan_parses_each_version_once(spark, tmp_path, monkeypatch):
     invalid = [json.loads(r[0]) for r in spark.read.text(str(tmp_path / "out" / "topic-purge" / "invalid-files")).collect()]
     assert invalid == [{"path": "a/x.txt", "reason": "commit_parse"}]
     assert len(parses) == 1
+
+
+def test_an_ingested_version_has_its_commits_or_one_row_without_a_topic(spark, tmp_path):
+    """Made-up logs; an offset of "n/a" is corrupted on purpose."""
+    text = "v1\n{'batchWatermarkMs': 0, 'batchTimestampMs': 5}\n\"t\": {%s}\n"
+    files = [
+        ("a/x.txt", 1, text % '"0" : "5", "1" : "6"'), ("a/x.txt", 2, text % '"0" : "n/a"'), ("b/x.txt", 1, ""),
+        ("c/x.txt", 1, None), ("d/x.txt", None, text % '"0" : "8"'), ("d/x.txt", 1, text % '"0" : "7"'), (None, 1, text % '"0" : "9"'),
+    ]
+    rows = [(path, hour and datetime(2025, 3, 1, hour, tzinfo=timezone.utc), 9, content) for path, hour, content in files]
+    ingested = log_stream.ingest_versions(spark.createDataFrame(rows, LOG_FILES_SCHEMA))
+    got = [(r["sourcePath"], r["modification_time"] and r["modification_time"].hour, r["topicName"], r["currentOffset"]) for r in ingested.collect()]
+    assert sorted(got, key=str) == sorted([
+        ("a/x.txt", 1, "t", 5), ("a/x.txt", 1, "t", 6), ("a/x.txt", 2, None, None), ("b/x.txt", 1, None, None),
+        ("c/x.txt", 1, None, None), ("d/x.txt", None, "t", 8), ("d/x.txt", 1, "t", 7),
+    ], key=str)
+    ingested.write.parquet(str(tmp_path / "out" / "_batch=0"))
+    current = log_stream.read_current_commits(spark, str(tmp_path / "out")).collect()
+    assert [(r["sourcePath"], r["currentOffset"]) for r in current] == [("d/x.txt", 7)]
