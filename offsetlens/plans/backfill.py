@@ -20,7 +20,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offsetlens.functions.paths import job_name
 from offsetlens.operators.parse import REPORT_COLUMNS, analyze_files, commits_from_analysis, invalid_files, to_report
 from offsetlens.sources.log_tree import read_log_tree
 from offsetlens.storage import materialize, mkdirs
@@ -31,19 +30,20 @@ PUBLISHED_SCHEMA = (
 )
 
 
-def publish_jobs(files: DataFrame, jobs: DataFrame, report: str) -> DataFrame:
+def publish_jobs(files: DataFrame, jobs: DataFrame | None, report: str) -> DataFrame:
     """Replace the rows of ``jobs`` (``jobName``) in ``report`` by those of their ``files``; return the invalid ones.
 
-    ``files`` is a log tree that holds no other jobs.
+    ``files`` is a log tree that holds no other jobs.  Without ``jobs``, all that have files are replaced.
     """
     spark = files.sparkSession
     mkdirs(spark, report)
     analysis = analyze_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        invalid = materialize(invalid_files(analysis))  # first, so that both sides of the union find the parse stored
         rows = to_report(commits_from_analysis(analysis), keep=["jobName"])
-        named = jobs.select("jobName").distinct()
+        named = (analysis if jobs is None else jobs).select("jobName").distinct()
         write_once(rows.unionByName(named, allowMissingColumns=True), report, next_batch(spark, report))
-        return materialize(invalid_files(analysis))
+        return invalid
     finally:
         analysis.unpersist()
 
@@ -63,10 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("report-backfill").getOrCreate()
     files = read_log_tree(spark, args.root, args.job)
-    if args.job is None:
-        jobs = files.select(job_name(F.col("path")).alias("jobName"))
-    else:
-        jobs = spark.createDataFrame([(name,) for name in args.job], "jobName STRING")
+    jobs = None if args.job is None else spark.createDataFrame([(name,) for name in args.job], "jobName STRING")
     for row in publish_jobs(files, jobs, args.report).toLocalIterator():
         print(f"invalid: {row['path']} ({row['reason']})", file=sys.stderr)
     return 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offsetlens.functions.metadata import parse_metadata
 from offsetlens.operators import history, parse, progress, summaries
-from offsetlens.plans import jobs
+from offsetlens.plans import backfill, jobs
 from offsetlens.sources.tables import LOG_FILES_SCHEMA, TOPIC_OFFSETS_SCHEMA
 from offsetlens.streaming import log_stream
 
@@ -82,3 +82,28 @@ def test_an_ingested_version_has_its_commits_or_one_row_without_a_topic(spark, t
     ingested.write.parquet(str(tmp_path / "out" / "_batch=0"))
     current = log_stream.read_current_commits(spark, str(tmp_path / "out")).collect()
     assert [(r["sourcePath"], r["currentOffset"]) for r in current] == [("d/x.txt", 7)]
+
+
+def test_publishing_all_jobs_reads_their_files_once(spark, tmp_path):
+    """Made-up logs; an offset of "n/a" is corrupted on purpose."""
+    text, report = "v1\n{'batchWatermarkMs': 0, 'batchTimestampMs': 5}\n\"t\": {\"0\" : \"%s\"}\n", str(tmp_path / "report")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def publish(contents: dict[str | None, str | None]) -> tuple[list[tuple], list[tuple]]:
+        rows = [(path, datetime(2025, 3, 1, tzinfo=timezone.utc), 9, content) for path, content in contents.items()]
+        files = spark.createDataFrame(rows, LOG_FILES_SCHEMA).mapInArrow(counted, LOG_FILES_SCHEMA)
+        invalid = backfill.publish_jobs(files, None, report).collect()
+        published = backfill.read_published(spark, report).select("jobName", "currentOffset").collect()
+        return sorted(map(tuple, invalid)), sorted(map(tuple, published))
+
+    first = {"a/x.txt": text % 1, "a/y.txt": text % 1, "b/x.txt": text % 2, "c/x.txt": text % 3, "top.txt": text % 4, None: text % 5}
+    assert publish(first) == ([], [("a", "1"), ("a", "1"), ("b", "2"), ("c", "3")])
+    assert read.value == 6
+    later = {"a/x.txt": text % "n/a", "b/x.txt": None, "d/x.txt": text % 6}
+    assert publish(later) == ([("a/x.txt", "commit_parse"), ("b/x.txt", "metadata_parse")], [("c", "3"), ("d", "6")])
+    assert read.value == 9
