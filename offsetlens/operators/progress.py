@@ -165,10 +165,10 @@ def silent_jobs(batch_times: DataFrame, times: int = 3, least_steps: int = 3) ->
     the lower median of its steps up to the silence, of which there must be ``least_steps``.  A silence
     after a job's last batch is still open: it has no ``resumedMs`` and lasts until the latest batch of all jobs.
     """
-    distinct = batch_times.select("jobName", "batchTimestampMs").distinct()
+    by_job = batch_times.select("jobName", "batchTimestampMs").distinct().repartition("jobName")
     silences, columns = _silences(times, least_steps)
-    found = distinct.repartition("jobName").sortWithinPartitions("jobName", "batchTimestampMs").mapInArrow(silences, columns)
-    now = batch_times.agg(F.max("batchTimestampMs").alias("now"))
+    found = by_job.sortWithinPartitions("jobName", "batchTimestampMs").mapInArrow(silences, columns)
+    now = by_job.agg(F.max("batchTimestampMs").alias("now"))  # of the same shuffled rows, so the table is read once
     lasted: Column = F.coalesce("resumedMs", "now") - F.col("silentSinceMs")
     return (
         found.join(F.broadcast(now))  # one row

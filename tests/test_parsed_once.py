@@ -107,3 +107,12 @@ def test_publishing_all_jobs_reads_their_files_once(spark, tmp_path):
     later = {"a/x.txt": text % "n/a", "b/x.txt": None, "d/x.txt": text % 6}
     assert publish(later) == ([("a/x.txt", "commit_parse"), ("b/x.txt", "metadata_parse")], [("c", "3"), ("d", "6")])
     assert read.value == 9
+
+
+def test_silences_and_the_latest_batch_time_come_from_one_read(spark, tmp_path):
+    steps = [("j", 10 * i) for i in range(5)] + [("k", 500), ("n", None)]
+    spark.createDataFrame([*steps, *steps], "jobName STRING, batchTimestampMs BIGINT").write.parquet(str(tmp_path / "times"))
+    silences = progress.silent_jobs(spark.read.parquet(str(tmp_path / "times")))
+    assert [tuple(r) for r in silences.collect()] == [("j", 40, None, 460, 10)]
+    plan = silences._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
